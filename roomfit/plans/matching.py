@@ -299,3 +299,17 @@ def review_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
 def rooms_one_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one_row_per_room(MatchingStages(spark, tables_dir).rooms())
 
+
+
+def snapshot_changes(spark: SparkSession, tables_dir: str, old_day: str = "2024-01-30", new_day: str = "2024-01-31") -> DataFrame:
+    """Rooms added, removed or repriced between two snapshot days."""
+    from roomfit.operators.rooms import snapshot_changes as _changes
+
+    return _changes(read_table(spark, tables_dir, "room_snapshots"), old_day, new_day)
+
+
+def snapshot_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily quality report on the room snapshot."""
+    from roomfit.operators.rooms import snapshot_quality as _quality
+
+    return _quality(read_table(spark, tables_dir, "room_snapshots"))

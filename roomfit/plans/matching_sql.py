@@ -227,3 +227,23 @@ SELECT city_name, block, count(*) AS rooms, min(price) AS min_price, max(price)
 FROM (SELECT DISTINCT room_id, city_name, block, price FROM available_rooms)
 GROUP BY city_name, block
 """
+
+SNAPSHOT_CHANGES_SQL = """
+WITH o AS (SELECT DISTINCT room_id, price FROM room_snapshots WHERE p_day = DATE '2024-01-30'),
+n AS (SELECT DISTINCT room_id, price FROM room_snapshots WHERE p_day = DATE '2024-01-31')
+SELECT coalesce(o.room_id, n.room_id) AS room_id,
+    CASE WHEN o.room_id IS NULL THEN 'added' WHEN n.room_id IS NULL THEN 'removed' ELSE 'price_changed' END AS change_kind,
+    o.price AS old_price, n.price AS new_price
+FROM o FULL OUTER JOIN n ON o.room_id = n.room_id
+WHERE o.room_id IS NULL OR n.room_id IS NULL OR o.price <> n.price
+"""
+
+SNAPSHOT_QUALITY_SQL = """
+SELECT p_day, count(*) AS row_count, count(DISTINCT room_id) AS rooms,
+    count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM room_snapshots d WHERE d.p_day = s.p_day)) AS repeated,
+    count(*) FILTER (WHERE rent_type IS NULL) AS null_rent_type,
+    count(*) FILTER (WHERE has_month_rent = 1 AND month_price IS NULL) AS month_price_missing,
+    count(*) FILTER (WHERE subway_distance IS NOT NULL
+        AND NOT regexp_matches(split_part(subway_distance, ';', 1), '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$')) AS bad_distance
+FROM room_snapshots s GROUP BY p_day
+"""
