@@ -115,3 +115,10 @@ def hop_table_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("computed").isNull() | (F.col("computed") != F.col("nums")))
         .select("sub1", "sub2", F.col("nums").alias("listed"), "computed")
     )
+
+
+def review_label_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted review label for flagged matches without one, learned from reviewed matches."""
+    from roomfit.operators.review import predict_review_labels
+
+    return predict_review_labels(annotated_audit(spark, tables_dir))
