@@ -6,9 +6,12 @@ Plan shape (one shuffle per step that needs one):
    adaptive execution turns the join into a broadcast when the measured side
    is below the broadcast threshold and keeps a shuffle join otherwise.
 2. x renters on (city, wanted place) [+ rental type and a price bucket for the
-   eligible path]: the large many-to-many join.  Hot places are split by
-   adaptive skew-join handling; the price bucket spreads one place's pairs
-   over several keys and prunes pairs outside the band before they exist.
+   eligible path]: the large many-to-many join.  Its work grows with the
+   product of the two sides per key, so it runs as a ``spread_join``: keys
+   whose pair count is large are salted into several tasks, and the join
+   keeps a fixed number of partitions instead of one sized by its (small)
+   inputs.  The price bucket spreads one place's pairs over several keys and
+   prunes pairs outside the band before they exist.
 3. Scores are computed per candidate row, then one row per (mobile, room) is
    kept with a partial (map-side) aggregate of ``min(struct(level, renter,
    scores...))``.
@@ -26,6 +29,7 @@ from roomfit.functions.dates import run_stamp
 from roomfit.functions.scores import AMENITY_COLUMNS, amenity_scores, primary_score, total_score
 from roomfit.functions.text import format_pair, not_listed, split_id_list
 from roomfit.operators.ranking import top_k_per_group
+from roomfit.operators.skew import spread_join
 
 # Room attributes used after the join, prefixed ``r_``.
 ROOM_FIELDS = (
@@ -115,15 +119,17 @@ def candidate_rows(
     n = neighbor_side(neighbors)
     u = renter_side(users)
     rn = r.join(n, (r["r_city_name"] == n["n_city"]) & (r["r_block"] == n["n_name"]), "inner")
-    cond = (rn["n_city"] == u["u_city"]) & (rn["n_neighbor"] == u["u_poiblock1"])
+    left_keys, right_keys = ["n_city", "n_neighbor"], ["u_city", "u_poiblock1"]
     if eligible_keys:
         band = cfg.price_band
         rn = rn.withColumn("r_bucket", F.floor(F.col("r_price") / F.lit(band)).cast("long"))
         u = u.withColumn("u_bucket0", F.floor(F.col("u_price") / F.lit(band)).cast("long")).withColumn(
             "u_bucket", F.explode(F.array(F.col("u_bucket0") - 1, F.col("u_bucket0"), F.col("u_bucket0") + 1))
         )
-        cond = cond & (rn["r_rent_type"] == u["u_rent_type"]) & (rn["r_bucket"] == u["u_bucket"])
-    joined = rn.join(u, cond, "inner")
+        left_keys += ["r_rent_type", "r_bucket"]
+        right_keys += ["u_rent_type", "u_bucket"]
+    partitions = int(rooms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = spread_join(rn, u, left_keys, right_keys, "r_room_id", partitions, cfg.pairs_per_task)
     return joined.drop("n_city", "n_name", "n_neighbor", "r_bucket", "u_bucket0", "u_bucket")
 
 
@@ -161,9 +167,7 @@ def eligible_rows(
 
 def add_scores(rows: DataFrame, cfg: MatchConfig = DEFAULT_MATCH_CONFIG) -> DataFrame:
     """Primary score, eight amenity scores and the weighted total."""
-    scored = rows.withColumn("score1", primary_score(cfg))
-    for name, expr in amenity_scores(cfg).items():
-        scored = scored.withColumn(name, expr)
+    scored = rows.withColumns({"score1": primary_score(cfg), **amenity_scores(cfg)})
     return scored.withColumn("score", total_score(cfg))
 
 

@@ -7,7 +7,7 @@ Every function here takes ``(spark, tables_dir)`` where ``tables_dir`` holds
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +31,12 @@ class MatchingStages:
     spark: SparkSession
     tables_dir: str
     cfg: MatchConfig = DEFAULT_MATCH_CONFIG
+    _tables: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.tables_dir, name)
+        return self._tables[name]
 
     def neighbors(self) -> DataFrame:
         return _line_neighbors(self.table("stations"), self.table("station_links"), self.cfg.neighbor_radius)
