@@ -27,7 +27,11 @@ def field_edits(log: DataFrame, field: str, since: str | None = None, entity: st
     ``since`` and ``entity`` restrict the scan to log partitions from that day
     on and to one source table.  NULL and malformed diffs have no entry.
     """
-    rows = read_change_log(log, since, entity) if since and entity else log
+    rows = log
+    if since is not None and entity is not None:
+        rows = read_change_log(log, since, entity)
+    elif entity is not None:
+        rows = log.where(F.col("table_name") == F.lit(entity))
     old, new = json_change("diff", field)
     return rows.where(json_entry("diff", field).isNotNull()).select(
         "id", "data_id", "p_day", old.alias("old"), new.alias("new")

@@ -75,18 +75,19 @@ RENTER_FIELDS = (
 RULES = ("price_band", "rent_type", "contract_blacklist", "suite_blacklist", "lease_term")
 
 
-def _prefixed(df: DataFrame, prefix: str, fields) -> list[Column]:
-    return [F.col(f).alias(f"{prefix}{f}") for f in fields]
+def prefix_columns(df: DataFrame, prefix: str, columns) -> DataFrame:
+    """Select ``columns`` renamed with ``prefix``, so both sides of a join keep distinct names."""
+    return df.select(*[F.col(f).alias(f"{prefix}{f}") for f in columns])
 
 
 def room_side(rooms: DataFrame) -> DataFrame:
-    return rooms.select(*_prefixed(rooms, "r_", ROOM_FIELDS))
+    return prefix_columns(rooms, "r_", ROOM_FIELDS)
 
 
 def renter_side(users: DataFrame) -> DataFrame:
     """Renter attributes, with both blacklists split once per renter."""
     return users.select(
-        *_prefixed(users, "u_", RENTER_FIELDS),
+        *[F.col(f).alias(f"u_{f}") for f in RENTER_FIELDS],
         split_id_list("contract_blacklist").alias("u_contract_ids"),
         split_id_list("dk_blacklist").alias("u_suite_ids"),
     )

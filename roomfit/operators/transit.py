@@ -81,6 +81,11 @@ def station_line_membership(stations: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def stations_in_city(stations: DataFrame, city: str) -> DataFrame:
+    """Station records of one city: id, name and coordinates."""
+    return stations.where(F.col("city") == F.lit(city)).select("id", "name", "lng_lat")
+
+
 def station_name_lookup(stations: DataFrame) -> DataFrame:
     """One station id per (city, name): the lowest id among its records."""
     return (

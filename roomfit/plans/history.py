@@ -75,3 +75,13 @@ def price_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log rows that arrived after a later-dated edit of the same record."""
     return h.late_rows(_log(spark, tables_dir))
+
+
+def status_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods each room held each status value, over the whole log.
+
+    A status edit hands one value over to the next, so the periods pair each
+    value's opening with its next closing (adjacent pairing).
+    """
+    edits = h.field_edits(_log(spark, tables_dir), "status", None, ENTITY)
+    return h.intervals_by_adjacency(edits).withColumnRenamed("private_id", "status")

@@ -108,3 +108,9 @@ m AS (
 )
 SELECT id, data_id, p_day, max_prior_day FROM m WHERE max_prior_day > p_day
 """
+
+STATUS_PERIODS_SQL = (
+    CHANGE_INTERVALS_ADJACENT_SQL.replace("$.private_id", "$.status")
+    .replace("WHERE p_day >= DATE '2023-12-15' AND table_name = 'rooms'", "WHERE table_name = 'rooms'")
+    .replace("value AS private_id", "value AS status")
+)
