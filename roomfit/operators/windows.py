@@ -50,7 +50,9 @@ def rank_in_group(
     local = df.withColumn(
         "_local_rank", F.row_number().over(Window.partitionBy(*keys, *buckets).orderBy(*order))
     )
-    counts = df.groupBy(*keys, *buckets).agg(F.count(F.lit(1)).alias("_bucket_rows"))
+    # Derived from the windowed rows, which are already partitioned by (keys, buckets):
+    # the input is scanned and shuffled once.
+    counts = local.groupBy(*keys, *buckets).agg(F.max("_local_rank").alias("_bucket_rows"))
     earlier = Window.partitionBy(*keys).orderBy(*buckets).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         *keys, *buckets, F.coalesce(F.sum("_bucket_rows").over(earlier), F.lit(0)).alias("_rows_before")
@@ -79,17 +81,17 @@ def next_in_group(
     Columns ``<prefix><name>`` are NULL for the last row of a group.
     """
     w_local = Window.partitionBy(*keys, *buckets).orderBy(*order)
-    local = df.withColumn("_has_next", F.lead(F.lit(True)).over(w_local))
+    local = df.withColumn("_has_next", F.lead(F.lit(True)).over(w_local)).withColumn(
+        "_is_first", F.lag(F.lit(True)).over(w_local).isNull()
+    )
     for c in carry:
         local = local.withColumn(f"{prefix}{c}", F.lead(c).over(w_local))
 
-    firsts = df.groupBy(*keys, *buckets).agg(
-        F.min(F.struct(*[F.col(o) for o in order], *[F.col(c).alias(f"_c_{c}") for c in carry])).alias("_first")
+    firsts = local.where("_is_first").select(
+        *keys, *buckets, F.struct(*[F.col(c).alias(f"_c_{c}") for c in carry]).alias("_first")
     )
     w_bucket = Window.partitionBy(*keys).orderBy(*buckets)
-    following = firsts.select(
-        *keys, *buckets, F.lead("_first").over(w_bucket).alias("_next_first")
-    )
+    following = firsts.select(*keys, *buckets, F.lead("_first").over(w_bucket).alias("_next_first"))
     sfx = "_f"
     cols = [*keys, *buckets]
     following = _renamed(following, cols, sfx)
@@ -99,7 +101,7 @@ def next_in_group(
             f"{prefix}{c}",
             F.when(F.col("_has_next"), F.col(f"{prefix}{c}")).otherwise(F.col(f"_next_first._c_{c}")),
         )
-    return joined.drop("_has_next", "_next_first", *[f"{c}{sfx}" for c in cols])
+    return joined.drop("_has_next", "_is_first", "_next_first", *[f"{c}{sfx}" for c in cols])
 
 
 def max_before_in_group(
@@ -113,7 +115,7 @@ def max_before_in_group(
     """Largest ``value`` among the rows that precede each row within ``keys``."""
     w_local = Window.partitionBy(*keys, *buckets).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = df.withColumn("_local_max", F.max(value).over(w_local))
-    per_bucket = df.groupBy(*keys, *buckets).agg(F.max(value).alias("_bucket_max"))
+    per_bucket = local.groupBy(*keys, *buckets).agg(F.max(value).alias("_bucket_max"))
     earlier = Window.partitionBy(*keys).orderBy(*buckets).rowsBetween(Window.unboundedPreceding, -1)
     prior = per_bucket.select(*keys, *buckets, F.max("_bucket_max").over(earlier).alias("_earlier_max"))
     sfx = "_p"

@@ -2,16 +2,18 @@
 
 Each function takes ``(spark, tables_dir)`` and reads ``room_history`` as Parquet.
 The interval jobs read only log partitions from ``SINCE`` on and only edits of
-the ``rooms`` table.
+the ``rooms`` table; they parse the diffs once into a checkpoint in the shared
+work folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomfit.operators import history as h
-from roomfit.session import scratch_path
-from roomfit.sources.tables import read_table
+from roomfit.session import checkpointed, scratch_path, spread_input
+from roomfit.sources.tables import read_change_log, read_table
 
 SINCE = "2023-12-15"
 ENTITY = "rooms"
@@ -23,8 +25,16 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "room_history")
 
 
-def _edits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return h.field_edits(_log(spark, tables_dir), FIELD, SINCE, ENTITY)
+def _edits(spark: SparkSession, tables_dir: str, field: str = FIELD, since: str | None = SINCE) -> DataFrame:
+    """The field's edits, parsed once and checkpointed as narrow rows.
+
+    The period builders read their input in several branches (rows and
+    per-bucket summaries); the checkpoint keeps them from parsing the JSON
+    diffs twice and cuts the lineage back to the log scan.
+    """
+    log = read_table(spark, tables_dir, "room_history")
+    rows = read_change_log(log, since, ENTITY) if since else log.where(F.col("table_name") == F.lit(ENTITY))
+    return checkpointed(h.field_edits(spread_input(rows), field), spark)
 
 
 def change_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,5 +93,5 @@ def status_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     A status edit hands one value over to the next, so the periods pair each
     value's opening with its next closing (adjacent pairing).
     """
-    edits = h.field_edits(_log(spark, tables_dir), "status", None, ENTITY)
+    edits = _edits(spark, tables_dir, "status", None)
     return h.intervals_by_adjacency(edits).withColumnRenamed("private_id", "status")

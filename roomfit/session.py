@@ -43,3 +43,17 @@ def checkpointed(df, spark: SparkSession):
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(work_dir(spark))
     return df.checkpoint(eager=True)
+
+
+def spread_input(df):
+    """Spread rows over the session's parallelism when the source yields fewer splits.
+
+    A large table arrives in many file splits and is left alone; a table
+    stored as a few large row groups would otherwise run its per-row parsing
+    in a few tasks.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
