@@ -24,7 +24,7 @@ class MatchConfig:
     lease_months: int = 12
 
     # Candidate pairs one join task should produce at most; hotter places are split.
-    pairs_per_task: int = 2_000_000
+    pairs_per_task: int = 500_000
 
     # Caps: rooms kept per renter first, then renters kept per room.
     rooms_per_renter: int = 20

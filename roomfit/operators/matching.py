@@ -178,15 +178,21 @@ SCORE_FIELDS = ("score1", *AMENITY_COLUMNS, "score")
 def reduce_pairs(scored_rows: DataFrame) -> DataFrame:
     """One row per (mobile, room): lowest level, then lowest renter id.
 
-    The kept row's scores come along inside the same struct, so the reduction
-    is a single aggregate with a map-side partial step.
+    A row number over (mobile, room) keeps the winning row with its scores;
+    the groups are bounded by the paths between one renter and one room, so
+    the hashed (mobile, room) partitioning spreads even a renter with very
+    many rooms.
     """
-    best = F.min(F.struct("level", F.col("u_id").alias("renter_id"), *SCORE_FIELDS)).alias("best")
-    return (
-        scored_rows.groupBy(F.col("u_mobile").alias("mobile"), F.col("r_room_id").alias("room_id"))
-        .agg(best)
-        .select("mobile", "room_id", "best.*")
+    w = Window.partitionBy("u_mobile", "r_room_id").orderBy("level", "u_id")
+    ranked = scored_rows.select(
+        F.col("u_mobile").alias("mobile"),
+        F.col("r_room_id").alias("room_id"),
+        "level",
+        F.col("u_id").alias("renter_id"),
+        *SCORE_FIELDS,
+        F.row_number().over(w).alias("_pick"),
     )
+    return ranked.where(F.col("_pick") == 1).drop("_pick")
 
 
 def scored_pairs(

@@ -5,14 +5,16 @@ the size of the inputs does not show: adaptive execution would size (and
 merge) the join partitions by input bytes, and a hot key would still land in
 one task.  ``spread_join`` therefore:
 
-1. counts both sides per key (map-side partial aggregates),
+1. counts both sides per key (map-side partial aggregates); one small job
+   over those counts gives the join's total pair count and its hot keys,
 2. gives every key whose pair count exceeds ``pairs_per_task`` a number of
-   parts; only those keys are kept, so that table holds at most
-   ``(pairs in the join) / pairs_per_task`` rows and is broadcast,
+   parts; the table of those keys is broadcast only when it has at most
+   ``max_broadcast_keys`` rows (otherwise it is joined by shuffle),
 3. salts left rows of a hot key by a hash of ``salt_col`` into its parts and
    copies the matching right rows once per part,
-4. hash-partitions both sides on (keys, salt) into a fixed number of
-   partitions, which the join reuses without another exchange.
+4. hash-partitions both sides on (keys, salt) into
+   ``max(min_partitions, total pairs / pairs_per_task)`` partitions, which the
+   join reuses without another exchange.
 
 The result equals the plain inner join: each left row meets every right row
 of its key exactly once.
@@ -20,11 +22,13 @@ of its key exactly once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 SALT = "_salt"
 PARTS = "_parts"
 
@@ -33,20 +37,32 @@ def _key_cols(prefix: str, n: int) -> list[str]:
     return [f"{prefix}{i}" for i in range(n)]
 
 
-def hot_key_parts(
+def key_pair_counts(
     left: DataFrame,
     right: DataFrame,
     left_keys: Sequence[str],
     right_keys: Sequence[str],
     pairs_per_task: int,
 ) -> DataFrame:
-    """Keys whose pair count exceeds ``pairs_per_task``, with their number of parts."""
+    """Per join key: pair count and the number of parts it needs."""
     k = _key_cols("_k", len(left_keys))
     lc = left.groupBy(*[F.col(c).alias(a) for c, a in zip(left_keys, k)]).agg(F.count(F.lit(1)).alias("_nl"))
     rc = right.groupBy(*[F.col(c).alias(a) for c, a in zip(right_keys, k)]).agg(F.count(F.lit(1)).alias("_nr"))
     pairs = F.col("_nl") * F.col("_nr")
     parts = F.least(F.ceil(pairs / F.lit(pairs_per_task)), F.col("_nl")).cast("int")
-    return lc.join(rc, k).where(pairs > pairs_per_task).select(*k, parts.alias(PARTS))
+    return lc.join(rc, k).select(*k, pairs.alias("_pairs"), parts.alias(PARTS))
+
+
+def hot_key_parts(
+    left: DataFrame,
+    right: DataFrame,
+    left_keys: Sequence[str],
+    right_keys: Sequence[str],
+    pairs_per_task: int,
+) -> DataFrame:
+    """Keys whose pair count exceeds ``pairs_per_task``, with their number of parts."""
+    counts = key_pair_counts(left, right, left_keys, right_keys, pairs_per_task)
+    return counts.where(F.col("_pairs") > pairs_per_task).drop("_pairs")
 
 
 def spread_join(
@@ -55,13 +71,22 @@ def spread_join(
     left_keys: Sequence[str],
     right_keys: Sequence[str],
     salt_col: str,
-    partitions: int,
+    min_partitions: int,
     pairs_per_task: int = 2_000_000,
     extra: Column | None = None,
+    max_broadcast_keys: int = 200_000,
 ) -> DataFrame:
     """Inner join on ``left_keys == right_keys`` (plus ``extra``) with hot keys split."""
     k = _key_cols("_k", len(left_keys))
-    hot = F.broadcast(hot_key_parts(left, right, left_keys, right_keys, pairs_per_task))
+    counts = key_pair_counts(left, right, left_keys, right_keys, pairs_per_task)
+    # One small job over the per-key counts sizes the join before it runs.
+    total_pairs, hot_keys = counts.agg(
+        F.sum("_pairs"), F.count(F.when(F.col("_pairs") > pairs_per_task, F.lit(1)))
+    ).first()
+    partitions = max(min_partitions, math.ceil((total_pairs or 0) / pairs_per_task))
+    hot = counts.where(F.col("_pairs") > pairs_per_task).drop("_pairs")
+    if hot_keys <= max_broadcast_keys:
+        hot = F.broadcast(hot)
     lh = hot.select(*[F.col(a).alias(f"_l{a}") for a in k], F.col(PARTS).alias("_lparts"))
     rh = hot.select(*[F.col(a).alias(f"_r{a}") for a in k], F.col(PARTS).alias("_rparts"))
 

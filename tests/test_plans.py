@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from roomfit.operators.history import field_edits
 from roomfit.plans import history, matching
+from roomfit.sources.tables import read_change_log, read_table
 
 
 def _plan(df) -> str:
@@ -27,7 +29,8 @@ def test_snapshot_day_reaches_the_scan(spark, sf001):
 
 
 def test_log_cutoff_and_source_table_reach_the_scan(spark, sf001):
-    plan = _plan(history.change_intervals(spark, sf001))
+    log = read_table(spark, sf001, "room_history")
+    plan = _plan(field_edits(read_change_log(log, history.SINCE, history.ENTITY), history.FIELD))
     assert "GreaterThanOrEqual(p_day,2023-12-15)" in plan and "EqualTo(table_name,rooms)" in plan
 
 
