@@ -134,6 +134,26 @@ def candidate_rows(
     return joined.drop("n_city", "n_name", "n_neighbor", "r_bucket", "u_bucket0", "u_bucket")
 
 
+def rooms_with_candidates(rooms: DataFrame, neighbors: DataFrame, users: DataFrame) -> DataFrame:
+    """Room ids with at least one candidate renter, found without forming pairs.
+
+    A semi-join of (room, neighbour place) against the distinct wanted places.
+    """
+    r = rooms.select("room_id", F.col("city_name").alias("city"), F.col("block").alias("name"))
+    reach = r.join(neighbors.select("city", "name", "neighbor"), ["city", "name"]).select("room_id", "city", "neighbor")
+    wanted = users.select("city", F.col("poiblock1").alias("neighbor")).distinct()
+    return reach.join(wanted, ["city", "neighbor"], "left_semi").select("room_id").distinct()
+
+
+def mobiles_with_candidates(rooms: DataFrame, neighbors: DataFrame, users: DataFrame) -> DataFrame:
+    """Mobiles with at least one candidate room, found without forming pairs."""
+    r = rooms.select(F.col("city_name").alias("city"), F.col("block").alias("name")).distinct()
+    places = r.join(neighbors.select("city", "name", "neighbor"), ["city", "name"]).select(
+        "city", F.col("neighbor").alias("poiblock1")
+    ).distinct()
+    return users.select("mobile", "city", "poiblock1").join(places, ["city", "poiblock1"], "left_semi").select("mobile").distinct()
+
+
 def rule_checks(cfg: MatchConfig = DEFAULT_MATCH_CONFIG, price_band: int | None = None) -> dict[str, Column]:
     """Each eligibility rule as a boolean column; a NULL comparison fails."""
     band = cfg.price_band if price_band is None else price_band

@@ -151,15 +151,25 @@ def rule_rejection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def blacklisted_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs kept apart only by a renter's blacklist, with the list that did it."""
+    """Pairs kept apart only by a renter's blacklist, with the list that did it.
+
+    Such pairs pass the price band and rental type rules, so the join keys
+    of the eligible pairs prune the rest before they are formed.
+    """
     st = MatchingStages(spark, tables_dir)
-    return m.blacklisted_pairs(st.candidates(), st.cfg)
+    pairs = m.candidate_rows(st.rooms(), st.neighbors(), st.users(), st.cfg, eligible_keys=True)
+    return m.blacklisted_pairs(pairs, st.cfg)
 
 
 def price_band_sweep(spark: SparkSession, tables_dir: str, bands=(250, 500, 1000, 1500, 2000)) -> DataFrame:
-    """Eligible pair counts for several price band widths."""
+    """Eligible pair counts for several price band widths.
+
+    Pairs are formed once, pruned to the widest band by the join keys.
+    """
     st = MatchingStages(spark, tables_dir)
-    return m.price_band_sweep(st.candidates(), bands, st.cfg)
+    widest = st.cfg.with_(price_band=max(bands))
+    pairs = m.candidate_rows(st.rooms(), st.neighbors(), st.users(), widest, eligible_keys=True)
+    return m.price_band_sweep(pairs, bands, st.cfg)
 
 
 def candidate_counts_per_room(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,7 +203,7 @@ def unmatched_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
     rooms = st.rooms().groupBy("room_id").agg(F.first("city_name").alias("city_name"), F.first("block").alias("block"))
     listed = st.room_top().select("room_id").distinct()
     missing = rooms.join(listed, "room_id", "left_anti")
-    cand = st.candidates().select(F.col("r_room_id").alias("room_id"))
+    cand = m.rooms_with_candidates(st.rooms(), st.neighbors(), st.users())
     return _drop_stage(["room_id"], missing, cand, st.scored()).select("room_id", "city_name", "block", "reason")
 
 
@@ -203,7 +213,7 @@ def unmatched_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     mobiles = st.users().select("mobile").distinct()
     listed = st.room_top().select("mobile").distinct()
     missing = mobiles.join(listed, "mobile", "left_anti")
-    cand = st.candidates().select(F.col("u_mobile").alias("mobile"))
+    cand = m.mobiles_with_candidates(st.rooms(), st.neighbors(), st.users())
     return _drop_stage(["mobile"], missing, cand, st.scored()).select("mobile", "reason")
 
 
