@@ -112,16 +112,24 @@ def start_change_intervals(
     """Private-id periods kept equal to the batch job over all rows received so far."""
     stream = _file_stream(spark, source_dir, schema, files_per_batch)
 
+    edits_schema = "id bigint, data_id bigint, p_day date, old string, new string, bucket int"
+
     def refresh(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         edits = h.field_edits(batch, field, since, entity).withColumn("bucket", _bucket("data_id", buckets))
         batch_path = f"{edits_path}/batch={batch_id}"
         edits.write.mode("overwrite").partitionBy("bucket").parquet(batch_path)
         # At most ``buckets`` distinct values reach the driver.
-        written = batch.sparkSession.read.parquet(batch_path)
-        touched = [r[0] for r in written.select("bucket").distinct().collect()] if "bucket" in written.columns else []
+        written = session.read.schema(edits_schema).parquet(batch_path)
+        touched = [r[0] for r in written.select("bucket").distinct().collect()]
         if not touched:
             return
-        log = batch.sparkSession.read.parquet(edits_path).where(F.col("bucket").isin(touched)).drop("batch", "bucket")
+        log = (
+            session.read.schema(f"{edits_schema}, batch long")
+            .parquet(edits_path)
+            .where(F.col("bucket").isin(touched))
+            .drop("batch", "bucket")
+        )
         periods = h.intervals_by_order(log).withColumn("bucket", _bucket("room_data_id", buckets))
         (
             periods.write.mode("overwrite")
