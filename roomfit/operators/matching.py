@@ -203,16 +203,25 @@ def reduce_pairs(scored_rows: DataFrame) -> DataFrame:
     the hashed (mobile, room) partitioning spreads even a renter with very
     many rooms.
     """
-    w = Window.partitionBy("u_mobile", "r_room_id").orderBy("level", "u_id")
-    ranked = scored_rows.select(
-        F.col("u_mobile").alias("mobile"),
-        F.col("r_room_id").alias("room_id"),
-        "level",
-        F.col("u_id").alias("renter_id"),
-        *SCORE_FIELDS,
-        F.row_number().over(w).alias("_pick"),
+    return merge_pairs(
+        scored_rows.select(
+            F.col("u_mobile").alias("mobile"),
+            F.col("r_room_id").alias("room_id"),
+            "level",
+            F.col("u_id").alias("renter_id"),
+            *SCORE_FIELDS,
+        )
     )
-    return ranked.where(F.col("_pick") == 1).drop("_pick")
+
+
+def merge_pairs(pairs: DataFrame) -> DataFrame:
+    """Reduce (mobile, room) pair rows, possibly already reduced in parts, to one each.
+
+    The choice (lowest level, then lowest renter id) is associative, so pairs
+    reduced per batch of renters can be merged later with the same rule.
+    """
+    w = Window.partitionBy("mobile", "room_id").orderBy("level", "renter_id")
+    return pairs.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
 def scored_pairs(

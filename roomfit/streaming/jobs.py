@@ -10,9 +10,10 @@
   and recomputes the periods of the buckets it touched, replacing just those
   buckets of the output (dynamic partition overwrite).  Re-running a batch
   after a restart rewrites the same files.
-* ``start_match_refresh``: a renter joining changes the room caps of other
-  renters, so each batch appends its renters and republishes the lists from
-  all renters received so far.
+* ``start_match_refresh``: each batch forms, scores and reduces the pairs of
+  its own renters (the expensive join grows with the batch, not with all
+  renters so far), stores them, and re-ranks the lists from all stored
+  pairs, since a renter joining changes the room caps of other renters.
 """
 
 from __future__ import annotations
@@ -147,7 +148,7 @@ def start_match_refresh(
     renters_schema: StructType,
     fixed_tables: Callable[[str], DataFrame],
     output_path: str,
-    renters_path: str,
+    pairs_path: str,
     checkpoint: str,
     cfg: MatchConfig = DEFAULT_MATCH_CONFIG,
     files_per_batch: int | None = None,
@@ -156,19 +157,29 @@ def start_match_refresh(
     """Match lists republished after every batch of arriving renter records.
 
     ``fixed_tables(name)`` returns the fixed inputs: ``stations``,
-    ``station_links``, ``room_snapshots`` and ``renter_status``.
+    ``station_links``, ``room_snapshots`` and ``renter_status``.  Each batch
+    forms and scores the candidate pairs of its own renters only and stores
+    them, reduced, under ``pairs_path``; the lists are then re-ranked from all
+    stored pairs, because one renter's arrival can change other renters'
+    places in a room's list.
     """
     stream = _file_stream(spark, renters_dir, renters_schema, files_per_batch)
+    rooms = available_rooms(fixed_tables("room_snapshots"), cfg)
+    neighbors = line_neighbors(fixed_tables("stations"), fixed_tables("station_links"), cfg.neighbor_radius)
+    pair_schema = (
+        "mobile string, room_id bigint, level int, renter_id bigint, score1 decimal(18,5), "
+        + ", ".join(f"{c} int" for c in m.SCORE_FIELDS[1:-1])
+        + ", score decimal(18,5)"
+    )
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{renters_path}/batch={batch_id}")
-        renters = batch.sparkSession.read.schema(renters_schema).parquet(f"{renters_path}/batch=*")
-        users = effective_users(renters, fixed_tables("renter_status"), cfg)
-        rooms = available_rooms(fixed_tables("room_snapshots"), cfg)
-        neighbors = line_neighbors(fixed_tables("stations"), fixed_tables("station_links"), cfg.neighbor_radius)
-        scored = m.scored_pairs(rooms, neighbors, users, cfg)
+        session = batch.sparkSession
+        users = effective_users(batch, fixed_tables("renter_status"), cfg)
+        m.scored_pairs(rooms, neighbors, users, cfg).write.mode("overwrite").parquet(f"{pairs_path}/batch={batch_id}")
+        pairs = session.read.schema(f"{pair_schema}, batch long").parquet(pairs_path).drop("batch")
+        merged = m.merge_pairs(pairs)
         lists = m.match_lists(
-            m.room_top_users(m.user_top_rooms(scored, cfg.rooms_per_renter), cfg.renters_per_room), cfg.run_ts
+            m.room_top_users(m.user_top_rooms(merged, cfg.rooms_per_renter), cfg.renters_per_room), cfg.run_ts
         )
         lists.write.mode("overwrite").parquet(output_path)
 
