@@ -226,3 +226,22 @@ def test_stale_wanted_date(spark):
     )
     got = [r[0] for r in df.select(roll_stale_date("d", 2024)).collect()]
     assert got == ["2024-02-28 09:30:00", None, "2024-03-01 10:00:00", None, "soon"]
+
+
+def test_review_labels_are_learned_when_they_follow_the_match(spark):
+    from roomfit.operators.review import held_out_accuracy
+
+    # Made-up reviewed matches whose label follows the lookup outcome and rental type.
+    statuses = ["forward", "reverse", "unknown_pair", "same"]
+    label_of = {"forward": "ok", "reverse": "far away", "unknown_pair": "line closed", "same": "duplicate"}
+    rows = []
+    for i in range(800):
+        status = statuses[i % 4]
+        rows.append((i, f"m{i}", "A", "B", status, i % 7, 3000.0 + (i % 5) * 100, None, "shared", None, label_of[status]))
+    df = spark.createDataFrame(
+        rows,
+        "room_id long, mobile string, block string, poiblock1 string, hop_status string, subs_num int, "
+        "price double, app_price double, rent_type string, dx_rent_type string, judge string",
+    )
+    accuracy, majority = held_out_accuracy(df)
+    assert accuracy > 0.95 and accuracy > majority + 0.5
