@@ -9,6 +9,8 @@ whether a round produced rows; no data passes through it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,24 +29,24 @@ def fewest_stops(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
     spark = links.sparkSession
     edges = checkpointed(adjacent_stops(links), spark)
     nodes = links.select(F.col("subway_id").alias("src")).distinct()
-    known = checkpointed(nodes.select("src", F.col("src").alias("dst"), F.lit(0).alias("hops")), spark)
-    frontier = known
+    frontier = checkpointed(nodes.select("src", F.col("src").alias("dst"), F.lit(0).alias("hops")), spark)
+    # Pairs reached so far: the union of the checkpointed rounds, so its lineage is a list of scans.
+    reached = [frontier]
     k = 0
     while max_rounds is None or k < max_rounds:
         k += 1
+        known = reduce(DataFrame.unionByName, reached).select("src", "dst")
         step = (
             frontier.join(edges, frontier["dst"] == edges["a"])
             .select("src", F.col("b").alias("dst"))
             .distinct()
         )
-        new = checkpointed(
-            step.join(known.select("src", "dst"), ["src", "dst"], "left_anti").withColumn("hops", F.lit(k)), spark
-        )
+        new = checkpointed(step.join(known, ["src", "dst"], "left_anti").withColumn("hops", F.lit(k)), spark)
         if new.isEmpty():
             break
-        known = checkpointed(known.unionByName(new), spark)
+        reached.append(new)
         frontier = new
-    return known.where(F.col("src") != F.col("dst"))
+    return reduce(DataFrame.unionByName, reached).where(F.col("src") != F.col("dst"))
 
 
 def station_hop_counts(stations: DataFrame, links: DataFrame) -> DataFrame:
