@@ -72,9 +72,6 @@ RENTER_FIELDS = (
     "subway",
 )
 
-RULES = ("price_band", "rent_type", "contract_blacklist", "suite_blacklist", "lease_term")
-
-
 def prefix_columns(df: DataFrame, prefix: str, columns) -> DataFrame:
     """Select ``columns`` renamed with ``prefix``, so both sides of a join keep distinct names."""
     return df.select(*[F.col(f).alias(f"{prefix}{f}") for f in columns])

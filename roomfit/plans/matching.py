@@ -18,7 +18,8 @@ from roomfit.operators.renters import duplicate_mobiles as _duplicate_mobiles
 from roomfit.operators.renters import effective_users as _effective_users
 from roomfit.operators.rooms import approx_price_quantiles, available_rooms as _available_rooms
 from roomfit.operators.rooms import block_price_stats as _block_price_stats
-from roomfit.operators.rooms import one_row_per_room
+from roomfit.operators.rooms import snapshot_changes as _snapshot_changes
+from roomfit.operators.rooms import snapshot_quality as _snapshot_quality
 from roomfit.operators.transit import line_neighbors as _line_neighbors
 from roomfit.session import scratch_path
 from roomfit.sources.tables import read_table, replace_partition
@@ -309,20 +310,11 @@ def review_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
     return MatchingStages(spark, tables_dir).room_top().where(draw < fraction).select("room_id", "mobile", "score")
 
 
-def rooms_one_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return one_row_per_room(MatchingStages(spark, tables_dir).rooms())
-
-
-
 def snapshot_changes(spark: SparkSession, tables_dir: str, old_day: str = "2024-01-30", new_day: str = "2024-01-31") -> DataFrame:
     """Rooms added, removed or repriced between two snapshot days."""
-    from roomfit.operators.rooms import snapshot_changes as _changes
-
-    return _changes(read_table(spark, tables_dir, "room_snapshots"), old_day, new_day)
+    return _snapshot_changes(read_table(spark, tables_dir, "room_snapshots"), old_day, new_day)
 
 
 def snapshot_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily quality report on the room snapshot."""
-    from roomfit.operators.rooms import snapshot_quality as _quality
-
-    return _quality(read_table(spark, tables_dir, "room_snapshots"))
+    return _snapshot_quality(read_table(spark, tables_dir, "room_snapshots"))
