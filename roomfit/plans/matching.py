@@ -39,29 +39,38 @@ class MatchingStages:
             self._tables[name] = read_table(self.spark, self.tables_dir, name)
         return self._tables[name]
 
+    def _stage(self, name: str, build) -> DataFrame:
+        # Each stage is built once per run, so reports that combine stages share one plan per stage.
+        if name not in self._tables:
+            self._tables[name] = build()
+        return self._tables[name]
+
     def neighbors(self) -> DataFrame:
-        return _line_neighbors(self.table("stations"), self.table("station_links"), self.cfg.neighbor_radius)
+        return self._stage(
+            ":neighbors",
+            lambda: _line_neighbors(self.table("stations"), self.table("station_links"), self.cfg.neighbor_radius),
+        )
 
     def users(self) -> DataFrame:
-        return _effective_users(self.table("renters"), self.table("renter_status"), self.cfg)
+        return self._stage(":users", lambda: _effective_users(self.table("renters"), self.table("renter_status"), self.cfg))
 
     def rooms(self) -> DataFrame:
-        return _available_rooms(self.table("room_snapshots"), self.cfg)
+        return self._stage(":rooms", lambda: _available_rooms(self.table("room_snapshots"), self.cfg))
 
     def candidates(self) -> DataFrame:
-        return m.candidate_rows(self.rooms(), self.neighbors(), self.users(), self.cfg)
+        return self._stage(":candidates", lambda: m.candidate_rows(self.rooms(), self.neighbors(), self.users(), self.cfg))
 
     def scored(self) -> DataFrame:
-        return m.scored_pairs(self.rooms(), self.neighbors(), self.users(), self.cfg)
+        return self._stage(":scored", lambda: m.scored_pairs(self.rooms(), self.neighbors(), self.users(), self.cfg))
 
     def user_top(self) -> DataFrame:
-        return m.user_top_rooms(self.scored(), self.cfg.rooms_per_renter)
+        return self._stage(":user_top", lambda: m.user_top_rooms(self.scored(), self.cfg.rooms_per_renter))
 
     def room_top(self) -> DataFrame:
-        return m.room_top_users(self.user_top(), self.cfg.renters_per_room)
+        return self._stage(":room_top", lambda: m.room_top_users(self.user_top(), self.cfg.renters_per_room))
 
     def lists(self) -> DataFrame:
-        return m.match_lists(self.room_top(), self.cfg.run_ts)
+        return self._stage(":lists", lambda: m.match_lists(self.room_top(), self.cfg.run_ts))
 
 
 def line_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
