@@ -95,3 +95,14 @@ def status_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     edits = _edits(spark, tables_dir, "status", None)
     return h.intervals_by_adjacency(edits).withColumnRenamed("private_id", "status")
+
+
+def price_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods during which each room was listed at each price, over the whole log.
+
+    A price edit hands one amount over to the next, so the periods pair each
+    amount's opening with its next closing (adjacent pairing); amounts stay
+    as the log's text.
+    """
+    edits = _edits(spark, tables_dir, "price", None)
+    return h.intervals_by_adjacency(edits).withColumnRenamed("private_id", "price")

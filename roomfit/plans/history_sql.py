@@ -114,3 +114,9 @@ STATUS_PERIODS_SQL = (
     .replace("WHERE p_day >= DATE '2023-12-15' AND table_name = 'rooms'", "WHERE table_name = 'rooms'")
     .replace("value AS private_id", "value AS status")
 )
+
+PRICE_PERIODS_SQL = (
+    CHANGE_INTERVALS_ADJACENT_SQL.replace("$.private_id", "$.price")
+    .replace("WHERE p_day >= DATE '2023-12-15' AND table_name = 'rooms'", "WHERE table_name = 'rooms'")
+    .replace("value AS private_id", "value AS price")
+)

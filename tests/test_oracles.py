@@ -42,6 +42,7 @@ CASES = {
     "price_change_events": (history.price_change_events, history_sql.PRICE_CHANGE_EVENTS_SQL),
     "late_log_rows": (history.late_log_rows, history_sql.LATE_LOG_ROWS_SQL),
     "status_periods": (history.status_periods, history_sql.STATUS_PERIODS_SQL),
+    "price_periods": (history.price_periods, history_sql.PRICE_PERIODS_SQL),
     "station_line_membership": (transit.station_line_membership, transit_sql.STATION_LINE_MEMBERSHIP_SQL),
     "position_in_line": (transit.position_in_line, transit_sql.POSITION_IN_LINE_SQL),
     "station_name_lookup": (transit.station_name_lookup, transit_sql.STATION_NAME_LOOKUP_SQL),
