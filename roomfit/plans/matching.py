@@ -21,7 +21,7 @@ from roomfit.operators.rooms import block_price_stats as _block_price_stats
 from roomfit.operators.rooms import snapshot_changes as _snapshot_changes
 from roomfit.operators.rooms import snapshot_quality as _snapshot_quality
 from roomfit.operators.transit import line_neighbors as _line_neighbors
-from roomfit.session import scratch_path
+from roomfit.session import checkpointed, scratch_path
 from roomfit.sources.tables import read_table, replace_partition
 
 
@@ -46,9 +46,13 @@ class MatchingStages:
         return self._tables[name]
 
     def neighbors(self) -> DataFrame:
+        # A station-level table read by every later job of the run: materialised once.
         return self._stage(
             ":neighbors",
-            lambda: _line_neighbors(self.table("stations"), self.table("station_links"), self.cfg.neighbor_radius),
+            lambda: checkpointed(
+                _line_neighbors(self.table("stations"), self.table("station_links"), self.cfg.neighbor_radius),
+                self.spark,
+            ),
         )
 
     def users(self) -> DataFrame:
