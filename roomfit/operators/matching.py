@@ -8,13 +8,13 @@ Plan shape (one shuffle per step that needs one):
 2. x renters on (city, wanted place) [+ rental type and a price bucket for the
    eligible path]: the large many-to-many join.  Its work grows with the
    product of the two sides per key, so it runs as a ``spread_join``: keys
-   whose pair count is large are salted into several tasks, and the join
-   keeps a fixed number of partitions instead of one sized by its (small)
-   inputs.  The price bucket spreads one place's pairs over several keys and
-   prunes pairs outside the band before they exist.
+   whose pair count is large are salted into several tasks, and the number
+   of join partitions follows the pair count instead of the (small) inputs.
+   The price bucket spreads one place's pairs over several keys and prunes
+   pairs outside the band before they exist.
 3. Scores are computed per candidate row, then one row per (mobile, room) is
-   kept with a partial (map-side) aggregate of ``min(struct(level, renter,
-   scores...))``.
+   kept by ``row_number() = 1`` over (mobile, room), which Spark limits
+   map-side before the shuffle.
 4. Caps are window top-k with map-side group limits; the per-room list is an
    aggregate over the same room partitioning, bounded by the room cap.
 """
