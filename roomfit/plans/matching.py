@@ -331,3 +331,27 @@ def snapshot_changes(spark: SparkSession, tables_dir: str, old_day: str = "2024-
 def snapshot_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily quality report on the room snapshot."""
     return _snapshot_quality(read_table(spark, tables_dir, "room_snapshots"))
+
+
+def renter_demand_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and transit line: contactable renters wanting the line against
+    vacant rooms whose nearest line it is, to plan where to acquire rooms."""
+    st = MatchingStages(spark, tables_dir)
+    demand = (
+        st.users()
+        .where(F.col("city").isNotNull() & F.col("subway").isNotNull())
+        .groupBy("city", F.col("subway").alias("line"))
+        .agg(F.count_distinct("mobile").alias("renters"))
+    )
+    supply = (
+        st.rooms()
+        .where(F.col("city_name").isNotNull() & F.col("subway_line").isNotNull() & (F.col("subway_line") != ""))
+        .groupBy(F.col("city_name").alias("city"), F.col("subway_line").alias("line"))
+        .agg(F.count_distinct("room_id").alias("rooms"))
+    )
+    return demand.join(supply, ["city", "line"], "full").select(
+        "city",
+        "line",
+        F.coalesce("renters", F.lit(0)).cast("bigint").alias("renters"),
+        F.coalesce("rooms", F.lit(0)).cast("bigint").alias("rooms"),
+    )

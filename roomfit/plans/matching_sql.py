@@ -247,3 +247,17 @@ SELECT p_day, count(*) AS row_count, count(DISTINCT room_id) AS rooms,
         AND NOT regexp_matches(split_part(subway_distance, ';', 1), '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$')) AS bad_distance
 FROM room_snapshots s GROUP BY p_day
 """
+
+RENTER_DEMAND_BY_LINE_SQL = MATCHING_CTES + """
+, demand AS (
+    SELECT city, subway AS line, count(DISTINCT mobile) AS renters FROM effective_users
+    WHERE city IS NOT NULL AND subway IS NOT NULL GROUP BY city, subway
+),
+supply AS (
+    SELECT city_name AS city, subway_line AS line, count(DISTINCT room_id) AS rooms FROM available_rooms
+    WHERE city_name IS NOT NULL AND subway_line IS NOT NULL AND subway_line <> '' GROUP BY city_name, subway_line
+)
+SELECT coalesce(d.city, s.city) AS city, coalesce(d.line, s.line) AS line,
+    coalesce(d.renters, 0) AS renters, coalesce(s.rooms, 0) AS rooms
+FROM demand d FULL OUTER JOIN supply s ON d.city = s.city AND d.line = s.line
+"""

@@ -32,6 +32,7 @@ CASES = {
     "block_price_stats": (matching.block_price_stats, matching_sql.BLOCK_PRICE_STATS_SQL),
     "snapshot_changes": (matching.snapshot_changes, matching_sql.SNAPSHOT_CHANGES_SQL),
     "snapshot_quality": (matching.snapshot_quality, matching_sql.SNAPSHOT_QUALITY_SQL),
+    "renter_demand_by_line": (matching.renter_demand_by_line, matching_sql.RENTER_DEMAND_BY_LINE_SQL),
     "change_intervals": (history.change_intervals, history_sql.CHANGE_INTERVALS_SQL),
     "change_intervals_adjacent": (history.change_intervals_adjacent, history_sql.CHANGE_INTERVALS_ADJACENT_SQL),
     "private_id_as_of": (history.private_id_as_of, history_sql.PRIVATE_ID_AS_OF_SQL),
