@@ -78,6 +78,7 @@ def prefix_columns(df: DataFrame, prefix: str, columns) -> DataFrame:
 
 
 def room_side(rooms: DataFrame) -> DataFrame:
+    """Room attributes needed after the join, prefixed ``r_``."""
     return prefix_columns(rooms, "r_", ROOM_FIELDS)
 
 
@@ -91,6 +92,7 @@ def renter_side(users: DataFrame) -> DataFrame:
 
 
 def neighbor_side(neighbors: DataFrame) -> DataFrame:
+    """Neighbour rows keyed for the joins: the room's place and the wanted place."""
     return neighbors.select(
         F.col("city").alias("n_city"),
         F.col("name").alias("n_name"),

@@ -127,3 +127,20 @@ def test_jdbc_range_read_and_bounded_append(spark):
     assert sorted(r.id for r in back.collect()) == [i for i in range(1, 101) if i % 7 != 0]
     jdbc.append_jdbc(df.repartition(30), url, "t", max_writers=20, properties=props)
     assert jdbc.read_jdbc_query(spark, url, "SELECT * FROM t", properties=props).count() == 200
+
+
+def test_spread_input_only_widens_narrow_inputs(spark):
+    from roomfit.session import spread_input
+
+    narrow = spark.range(100).coalesce(1)
+    assert spread_input(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread_input(wide).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism * 2
+    assert sorted(r.id for r in spread_input(narrow).collect()) == list(range(100))
+
+
+def test_work_dir_comes_from_the_session(spark):
+    from roomfit.session import scratch_path, work_dir
+
+    assert work_dir(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    assert scratch_path(spark, "x") != scratch_path(spark, "x")

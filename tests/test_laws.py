@@ -7,8 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from roomfit.operators.history import field_edits
 from roomfit.plans import history, matching, transit
-from roomfit.sources.tables import read_table
+from roomfit.sources.tables import read_change_log, read_table
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -38,7 +39,7 @@ def test_lists_honour_caps_and_rules(spark, data_root, folder):
 def test_one_period_per_opening_edit(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
     log = read_table(spark, tables, "room_history")
-    edits = history._edits(spark, tables)
+    edits = field_edits(read_change_log(log, history.SINCE, history.ENTITY), history.FIELD)
     opens = edits.where(F.col("old").isNull()).count()
     assert history.change_intervals(spark, tables).count() == opens
     assert log.count() >= edits.count()
