@@ -144,3 +144,14 @@ def test_work_dir_comes_from_the_session(spark):
 
     assert work_dir(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     assert scratch_path(spark, "x") != scratch_path(spark, "x")
+
+
+def test_hop_annotation_is_published_as_csv_with_na(spark, sf001):
+    from roomfit.plans import transit
+
+    out = os.path.join(_tmp(), "hop_annotation")
+    result = transit.hop_annotation(spark, sf001, out_path=out)
+    back = spark.read.option("header", True).csv(out)
+    assert back.columns == result.columns and back.count() == result.count()
+    missing = result.where(F.col("subs_num").isNull()).count()
+    assert back.where(F.col("subs_num") == "NA").count() == missing > 0
