@@ -79,7 +79,9 @@ def replace_partition(
     view = f"_replace_partition_{abs(hash((table, str(value))))}"
     df.select(*[f.name for f in columns]).createOrReplaceTempView(view)
     day = value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value)[:10])
-    select_cols = ", ".join(f"`{f.name}`" for f in columns)
+    # Insert by position in the table's own column order.
+    table_cols = [c for c in spark.table(table).columns if c != partition_col]
+    select_cols = ", ".join(f"`{c}`" for c in table_cols)
     spark.sql(
         f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition_col}` = DATE'{day.isoformat()}') "
         f"SELECT {select_cols} FROM {view}"
