@@ -38,3 +38,11 @@ def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(matching.match_candidates(spark, sf001))
     renters_scan = [line for line in plan.splitlines() if "renters.parquet" in line and "ReadSchema" in line]
     assert renters_scan and all("app_click_rooms" not in line for line in renters_scan)
+
+
+def test_candidate_join_reuses_its_salted_partitioning(spark, sf001):
+    df = matching.match_candidates(spark, sf001)
+    physical = df._jdf.queryExecution().executedPlan().toString()
+    assert physical.count("REPARTITION_BY_NUM") == 2
+    join_line = [line for line in physical.splitlines() if "SortMergeJoin" in line and "_lsalt" in line]
+    assert join_line, "the candidate join keys include the salt"
