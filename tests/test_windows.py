@@ -1,4 +1,4 @@
-"""The bucketed group helpers against plain single-partition windows (brute force)."""
+"""Helpers against brute force: bucketed group windows and the stale-date rule."""
 
 from __future__ import annotations
 
@@ -53,3 +53,45 @@ def test_max_before_equals_running_max(spark, seed):
     want = df.withColumn("m", F.max("v").over(w))
     cols = ["k", "id", "v", "m"]
     assert sorted(got.select(*cols).collect(), key=str) == sorted(want.select(*cols).collect(), key=str)
+
+
+def _roll_reference(text, run_year=2024):
+    import datetime as dt
+
+    if text is None:
+        return None
+    day_text, space, rest = text.partition(" ")
+    try:
+        day = dt.date.fromisoformat(day_text)
+    except ValueError:
+        return text
+    if day.year >= run_year:
+        return text
+    if not space:
+        return None
+    return f"{day + dt.timedelta(days=365)} {rest}"
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(
+        st.one_of(
+            st.none(),
+            st.builds(
+                lambda y, m, d, t: f"{y:04d}-{m:02d}-{d:02d}" + t,
+                st.integers(2019, 2026),
+                st.integers(1, 12),
+                st.integers(1, 28),
+                st.sampled_from(["", " 09:30:00", " 23:59:59 x"]),
+            ),
+        ),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_stale_date_rule_matches_a_plain_python_rule(spark, values):
+    from roomfit.functions.dates import roll_stale_date
+
+    df = spark.createDataFrame([(v,) for v in values], "d string")
+    got = [r[0] for r in df.select(roll_stale_date("d", 2024)).collect()]
+    assert got == [_roll_reference(v) for v in values]
