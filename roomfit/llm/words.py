@@ -121,3 +121,45 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         hashes, first = word_hashes(part, fold_case=True)
         for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
             yield np.unique(shingle_hashes(hashes[a:b], size))
+
+
+class Lines(NamedTuple):
+    """The lines of a text slice; each row has one line more than it has line feeds."""
+
+    first: np.ndarray
+    #: A line's key is the line without white space at its ends, A-Z as a-z.
+    key_starts: np.ndarray
+    key_ends: np.ndarray
+    keys: np.ndarray
+    key_chars: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+def text_lines(part: TextSlice) -> Lines:
+    """Cut the rows of a slice at line feeds and hash each line's key."""
+    feeds = np.flatnonzero(part.data == 0x0A)
+    begins, closes = part.offsets[:-1], part.offsets[1:]
+    # Sorting keeps an empty row's single line at its place, because rows are numbered too.
+    row_of_feed = np.searchsorted(closes, feeds, "right")
+    rows = np.concatenate([np.arange(len(begins)), row_of_feed])
+    order = np.lexsort((np.concatenate([begins, feeds + 1]), rows))
+    starts = np.concatenate([begins, feeds + 1])[order]
+    order = np.lexsort((np.concatenate([closes, feeds]), rows))
+    ends = np.concatenate([closes, feeds])[order]
+    first = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=len(begins)))])
+    solid = np.flatnonzero(~SPACE[part.data])
+    low, high = np.searchsorted(solid, starts), np.searchsorted(solid, ends)
+    filled = high > low
+    key_starts, key_ends = starts.copy(), starts.copy()
+    key_starts[filled], key_ends[filled] = solid[low[filled]], solid[high[filled] - 1] + 1
+    keys = hash_spans(part.data, key_starts, key_ends, fold_case=True)
+    chars = chars_before(part)
+    return Lines(first, key_starts, key_ends, keys, chars[key_ends] - chars[key_starts], starts, ends)
+
+
+def chars_before(part: TextSlice) -> np.ndarray:
+    """How many code points begin before each byte."""
+    count = np.zeros(len(part.data) + 1, np.int64)
+    np.cumsum((part.data & 0xC0) != 0x80, out=count[1:])
+    return count
