@@ -256,3 +256,9 @@ def token_digests(documents: DataFrame, ranks_path: str) -> DataFrame:
     return coded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def tokenized(documents: DataFrame, ranks_path: str) -> DataFrame:
+    """The texts as training input: doc_id, source, n_tokens and ids of each row of (doc_id, text, source)."""
+    rows = documents.select("doc_id", "source", F.col("text").cast("string").alias("text"))
+    return encode_texts(rows, ranks_path).select("doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")

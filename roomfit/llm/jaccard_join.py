@@ -28,8 +28,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from roomfit.llm.components import connected_components
+from roomfit.llm.rows import fresh_name, row_identity
 from roomfit.llm.words import mix, shingle_sets
 from roomfit.session import stored
 
@@ -79,9 +81,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(s))
             nodes.append(set_identity(s) if len(s) else None)
             sketches.append(parity_sketch(s) if len(s) else None)
-            load += np.bincount((s >> _U64(64 - LOAD_BITS)).astype(np.int64), minlength=len(load)) if len(s) > 20_000 else 0
-            if len(s) <= 20_000:
-                np.add.at(load, (s >> _U64(64 - LOAD_BITS)).astype(np.int64), 1)
+            np.add.at(load, (s >> _U64(64 - LOAD_BITS)).astype(np.int64), 1)
         yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sketches, pa.binary()), pa.nulls(len(sizes), pa.binary())], schema=schema)
     yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([load.tobytes()])], schema=schema)
 
@@ -334,3 +334,18 @@ def near_duplicate_groups(documents: DataFrame, min_percent: int = MIN_PERCENT)
     groups = labels.join(smallest, "label").select("node", "component_id")
     alone = sets.join(groups, "node", "left").select("node", F.coalesce("component_id", "doc_id").alias("component_id"))
     return profiles.join(alone, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def one_of_each_group(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` (doc_id, text, source and any others) without near duplicates.
+
+    Of each group that ``near_duplicate_groups`` finds, the row with the
+    smallest ``row_identity`` stays, and so do texts without words.  Of rows
+    that agree in doc_id, text and source one stays.
+    """
+    name, number = fresh_name(documents, "identity"), fresh_name(documents, "number")
+    rows = documents.withColumn(name, row_identity())
+    groups = near_duplicate_groups(rows.select(F.col(name).alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(name)).distinct()
+    once = F.row_number().over(Window.partitionBy(name).orderBy(name))
+    return rows.join(first, name, "left_semi").withColumn(number, once).where(F.col(number) == 1).drop(name, number)

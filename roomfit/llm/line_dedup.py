@@ -179,3 +179,12 @@ def deduplicated_lines(documents: DataFrame) -> DataFrame:
     """Per document: doc_id, n_lines before dropping, n_dropped, and the SHA-256 of the text that is left."""
     kept = drop_repeated_lines(documents.select("doc_id", "text", "source"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def without_repeated_lines(documents: DataFrame) -> DataFrame:
+    """``documents`` with its own columns, without repeated lines; n_chars, if there is one, counts what is left."""
+    kept = drop_repeated_lines(documents).select(*documents.columns)
+    if "n_chars" not in documents.columns:
+        return kept
+    changed = F.when(F.col("text").isNotNull(), F.length("text")).otherwise(F.col("n_chars"))
+    return kept.withColumn("n_chars", changed.cast(documents.schema["n_chars"].dataType))

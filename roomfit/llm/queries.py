@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roomfit.llm import byte_bpe, jaccard_join, line_dedup, line_frequency, mixing
+from roomfit.llm import byte_bpe, jaccard_join, line_dedup, line_frequency, mixing, page_language, toxicity, unigram_counts, url_filter, vector_search
 from roomfit.sources.tables import read_table
 
 
@@ -38,3 +39,30 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digests of each document's tokens, and of the bytes decoded from them."""
     return byte_bpe.token_digests(read_table(spark, tables_dir, "documents"), ranks_path())
+
+
+def languages_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each web page, told by text, markup and address together."""
+    return page_language.page_languages(read_table(spark, tables_dir, "pages"), read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from four fifths of the labels; the rest is held out for measuring."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return toxicity.score_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), held_out)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best matches of every fiftieth vector among all others."""
+    return vector_search.top_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % vector_search.QUERY_STEP == 0)
+
+
+def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens each document has for a unigram tokenizer."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return unigram_counts.count_tokens(read_table(spark, tables_dir, "documents"), model)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the URL rules allow each page."""
+    return url_filter.judge_urls(read_table(spark, tables_dir, "pages"))
