@@ -73,7 +73,7 @@ def least_difference(a: bytes, b: bytes) -> int:
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    load = np.zeros(1 << LOAD_BITS, np.int64)
+    load, seen = np.zeros(1 << LOAD_BITS, np.int64), set()
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("sketch", pa.binary()), ("load", pa.binary())])
     for batch in batches:
         sizes, nodes, sketches = [], [], []
@@ -81,7 +81,10 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(s))
             nodes.append(set_identity(s) if len(s) else None)
             sketches.append(parity_sketch(s) if len(s) else None)
-            np.add.at(load, (s >> _U64(64 - LOAD_BITS)).astype(np.int64), 1)
+            if nodes[-1] not in seen:
+                # Copies are matched by their identity and make no comparisons.
+                seen.add(nodes[-1])
+                np.add.at(load, (s >> _U64(64 - LOAD_BITS)).astype(np.int64), 1)
         yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sketches, pa.binary()), pa.nulls(len(sizes), pa.binary())], schema=schema)
     yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([load.tobytes()])], schema=schema)
 
@@ -98,26 +101,28 @@ class SegmentPlan:
     """How each size band cuts the universe, in which order it takes segments, and which count double.
 
     Band j holds the sets of 4**j to 4**(j+1)-1 shingles and cuts the universe
-    into 4**(j+1)/2 segments, so that a segment holds half a shingle to two.
+    into 4**(j+2) segments: few shingles share one, so few are spoilt by a passage.
     The plan is the same for all sets; any plan gives the same links, a good
     one makes fewer comparisons.
     """
 
     def __init__(self, load: np.ndarray):
-        excess = np.maximum(0, load - 4 * load.mean() - 8)
+        # What exceeds an even load by more than chance explains comes from shingles that many sets share.
+        excess = np.maximum(0, load - load.mean() - 8 * np.sqrt(load.mean()) - 8)
         self._excess = excess.astype(np.float64) ** 2
-        self._bands: dict[int, tuple[int, np.ndarray | None, bool]] = {}
+        self._bands: dict[int, tuple[int, np.ndarray, np.ndarray]] = {}
 
     @staticmethod
     def band_of(size: int) -> int:
         return (size.bit_length() - 1) // 2
 
-    def band(self, j: int) -> tuple[int, np.ndarray, bool]:
-        """Bits of a segment number, the cost of each segment (of each watched part, if segments are finer), and whether clean segments count double."""
+    def band(self, j: int) -> tuple[int, np.ndarray, np.ndarray]:
+        """Bits of a segment number; for each segment (each watched part, if segments are finer) its cost and whether it counts double."""
         if j not in self._bands:
-            bits = 2 * j + 1
+            bits = 2 * j + 4
             cost = self._excess.reshape(1 << min(bits, LOAD_BITS), -1).sum(axis=1)
-            self._bands[j] = bits, cost, np.count_nonzero(cost == 0) < 0.8 * len(cost)
+            clean = cost <= 10 * np.median(cost)
+            self._bands[j] = bits, cost, clean & (clean.mean() < 0.8)
         return self._bands[j]
 
     def keys(self, shingles: np.ndarray, min_percent: int) -> np.ndarray:
@@ -135,16 +140,16 @@ class SegmentPlan:
         first = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
         counts = np.diff(np.append(first, len(shingles)))
         number = segment[first]
-        costs = cost[(number >> _U64(max(0, bits - LOAD_BITS))).astype(np.int64)]
-        order = np.argsort(costs, kind="stable")
-        twice = (costs == 0) & double
+        watched = (number >> _U64(max(0, bits - LOAD_BITS))).astype(np.int64)
+        order = np.argsort(cost[watched], kind="stable")
+        twice = double[watched]
         covered = np.cumsum(np.where(twice, np.minimum(counts, 2), 1)[order])
         taken = order[: int(np.searchsorted(covered, needed)) + 1]
         scattered = mix(shingles)
         sums = np.add.reduceat(scattered, first)
         salt = mix(number + (_U64(j + 1) << _U64(56)))
         keys = [sums[taken] + salt[taken]]
-        if double:
+        if twice.any():
             wide = np.zeros(len(first), bool)
             wide[taken] = True
             wide &= twice & (counts >= 2)
@@ -277,21 +282,23 @@ def _texts_of_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.filter(pa.array(same, pa.bool_()))
 
 
-def _still_apart(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of fellows of one subset that the first links left in different groups."""
+def _still_apart(shared: DataFrame, labels: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs of fellows of one subset that the first links left in different groups, and whose sizes allow a link."""
     members = (
         shared.where(F.size("fellows") > 1)
         .select(F.xxhash64("fellows", "leader").alias("subset"), F.explode("fellows").alias("node"))
         .join(labels, "node", "left")
         .withColumn("label", F.coalesce("label", "node"))
+        .join(sets.select("node", F.col("n_shingles").alias("n")), "node")
     )
     members = stored(members, "subset-members")
     mixed = members.groupBy("subset").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.mode("label").alias("main")).where("low <> high")
     members = members.join(mixed.select("subset", "main"), "subset")
-    few = members.where("label <> main").select("subset", F.col("node").alias("a"), F.col("label").alias("label_a"))
+    few = members.where("label <> main").select("subset", F.col("node").alias("a"), F.col("label").alias("label_a"), F.col("n").alias("n_a"))
     return (
         few.join(members.withColumnRenamed("node", "b"), "subset")
         .where((F.col("label") == F.col("main")) | (F.col("label_a") < F.col("label")))
+        .where(F.least("n", "n_a") * 100 >= F.greatest("n", "n_a") * min_percent)
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
     )
@@ -327,7 +334,7 @@ def near_duplicate_groups(documents: DataFrame, min_percent: int = MIN_PERCENT)
 
     led = shared.select(F.col("leader").alias("x"), F.explode("fellows").alias("y")).select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
     links = stored(_verified(led, sets, documents, min_percent), "links")
-    apart = _still_apart(shared, connected_components(links))
+    apart = _still_apart(shared, connected_components(links), sets, min_percent)
     labels = connected_components(links.unionByName(_verified(apart, sets, documents, min_percent)))
 
     smallest = sets.join(labels, "node").groupBy("label").agg(F.min("doc_id").alias("component_id"))
