@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roomfit.config import MatchConfig
+from roomfit.functions.text import is_decimal_text
 
 SCORE_TYPE = "decimal(18,5)"
 AMENITY_COLUMNS = (
@@ -68,7 +69,7 @@ def primary_score(cfg: MatchConfig) -> Column:
 
 def near_points(cfg: MatchConfig) -> Column:
     near, far, other = cfg.near_points
-    distance = F.col("r_subway_distance").try_cast("double")
+    distance = F.when(is_decimal_text("r_subway_distance"), F.col("r_subway_distance").try_cast("double"))
     y = wanted("u_near_subway", cfg)
     return F.when((distance <= cfg.near_distance) & y, near).when(y, far).otherwise(other).cast("int")
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 ID_LIST_SEPARATORS = "[|\t]"
 
 # Value shapes accepted by the typed feed columns.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -68,8 +68,17 @@ def json_change(diff: Column | str, field: str) -> tuple[Column, Column]:
 
 
 def is_json_object(c: Column | str) -> Column:
-    """True for text that parses as a JSON object, False otherwise (NULL included)."""
-    return F.coalesce(F.json_object_keys(col_of(c)).isNotNull(), F.lit(False))
+    """True for text that is one JSON object and nothing else, False otherwise (NULL included).
+
+    Spark's JSON functions read leniently and stop after the first value.  So
+    the text must also parse strictly, and must still be one value inside a
+    list and inside another object.
+    """
+    c = col_of(c)
+    strict = F.try_parse_json(c).isNotNull() & F.json_object_keys(c).isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    closed = F.get_json_object(F.concat(F.lit('{"v":'), c, F.lit(',"z":0}')), "$.z") == "0"
+    return F.coalesce(strict & alone & closed, F.lit(False))
 
 
 def is_integer_text(c: Column | str, type_name: str = "bigint") -> Column:

@@ -22,15 +22,18 @@ def null_profile(df: DataFrame, feed: str) -> DataFrame:
     aggregate, so a value repeated in most rows is reduced before the shuffle.
     """
     per_value = _long_form(df, df.columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("column_name").agg(
+    # A feed without rows has columns too.
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    totals = per_value.groupBy("column_name").agg(
         F.sum("n").alias("row_count"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
         F.sum(F.when(F.col("value") == "", F.col("n")).otherwise(0)).alias("empties"),
         F.count(F.when(F.col("value").isNotNull() & (F.col("value") != ""), F.lit(1))).alias("distinct_values"),
-    ).select(
+    )
+    return names.join(totals, "column_name", "left").select(
         F.lit(feed).alias("feed"),
         "column_name",
-        *[F.col(c).cast("bigint").alias(c) for c in ("row_count", "nulls", "empties", "distinct_values")],
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "nulls", "empties", "distinct_values")],
     )
 
 

@@ -18,7 +18,7 @@ from roomfit.operators.transit import adjacent_stops
 from roomfit.session import checkpointed
 
 
-def fewest_stops(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def fewest_stops(links: DataFrame) -> DataFrame:
     """Fewest stops between every two connected station ids of the line graph.
 
     Breadth-first search from all stations at once: round k joins the pairs
@@ -33,7 +33,7 @@ def fewest_stops(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
     # Pairs reached so far: the union of the checkpointed rounds, so its lineage is a list of scans.
     reached = [frontier]
     k = 0
-    while max_rounds is None or k < max_rounds:
+    while True:
         k += 1
         known = reduce(DataFrame.unionByName, reached).select("src", "dst")
         step = (

@@ -33,7 +33,7 @@ def field_edits(log: DataFrame, field: str, since: str | None = None, entity: st
     elif entity is not None:
         rows = log.where(F.col("table_name") == F.lit(entity))
     old, new = json_change("diff", field)
-    return rows.where(json_entry("diff", field).isNotNull()).select(
+    return rows.where(is_json_object("diff") & json_entry("diff", field).isNotNull()).select(
         "id", "data_id", "p_day", old.alias("old"), new.alias("new")
     )
 
@@ -86,6 +86,23 @@ def intervals_by_adjacency(edits: DataFrame, id_span: int = ID_SPAN) -> DataFram
     )
 
 
+def value_periods(edits: DataFrame, value: str, id_span: int = ID_SPAN) -> DataFrame:
+    """Periods of an attribute that has one value at a time.
+
+    Each edit starts a period of its new value, which ends at the record's next
+    edit (by day, then id) whatever that changes it to.  Repeated log rows count
+    once; an edit to no value only ends a period.
+    """
+    once = edits.dropDuplicates(["id"]).withColumn("_chunk", id_chunk("id", id_span))
+    following = next_in_group(once, ["data_id"], ["p_day", "_chunk"], ["id"], ["p_day"])
+    return following.where(F.col("new").isNotNull()).select(
+        F.col("data_id").alias("room_data_id"),
+        F.col("new").alias(value),
+        F.col("p_day").alias("start_date"),
+        F.col("next_p_day").alias("end_date"),
+    )
+
+
 def held_on(intervals: DataFrame, day: str) -> DataFrame:
     """Distinct (record, value) pairs whose period covers ``day``."""
     d = F.lit(dt.date.fromisoformat(day))
@@ -112,8 +129,7 @@ def interval_summary(intervals: DataFrame) -> DataFrame:
 
 def field_counts(log: DataFrame) -> DataFrame:
     """Daily edits per top-level diff field; unreadable diffs count under NULL."""
-    keys = F.json_object_keys("diff")
-    fields = F.when(keys.isNull(), F.array(F.lit(None).cast("string"))).otherwise(F.array_distinct(keys))
+    fields = F.when(is_json_object("diff"), F.array_distinct(F.json_object_keys("diff"))).otherwise(F.array(F.lit(None).cast("string")))
     return (
         log.select("p_day", F.explode(fields).alias("field"))
         .groupBy("p_day", "field")
@@ -127,11 +143,6 @@ def quarantine_rows(log: DataFrame) -> DataFrame:
     return log.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def clean_rows(log: DataFrame) -> DataFrame:
-    """Rows whose diff is a JSON object."""
-    return log.where(is_json_object("diff"))
-
-
 def dedupe_log(log: DataFrame) -> DataFrame:
     """One row per log id (rows sharing an id are copies)."""
     return log.dropDuplicates(["id"])

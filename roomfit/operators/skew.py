@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 
 SALT = "_salt"
-PARTS = "_parts"
+LEFT_PARTS = "_left_parts"
+RIGHT_PARTS = "_right_parts"
 
 
 def _key_cols(prefix: str, n: int) -> list[str]:
@@ -44,13 +45,19 @@ def key_pair_counts(
     right_keys: Sequence[str],
     pairs_per_task: int,
 ) -> DataFrame:
-    """Per join key: pair count and the number of parts it needs."""
+    """Per join key: its pair count, and into how many parts each side is cut so that two parts make few enough pairs."""
     k = _key_cols("_k", len(left_keys))
     lc = left.groupBy(*[F.col(c).alias(a) for c, a in zip(left_keys, k)]).agg(F.count(F.lit(1)).alias("_nl"))
     rc = right.groupBy(*[F.col(c).alias(a) for c, a in zip(right_keys, k)]).agg(F.count(F.lit(1)).alias("_nr"))
     pairs = F.col("_nl") * F.col("_nr")
-    parts = F.least(F.ceil(pairs / F.lit(pairs_per_task)), F.col("_nl")).cast("int")
-    return lc.join(rc, k).select(*k, pairs.alias("_pairs"), parts.alias(PARTS))
+    side = math.sqrt(pairs_per_task)
+
+    def parts(own: str, other: str) -> Column:
+        """A side with few rows stays whole, and the other one is cut for both."""
+        alone = F.when(F.col(other) < side, F.ceil(pairs / F.lit(pairs_per_task)))
+        return F.when(F.col(own) < side, F.lit(1)).otherwise(F.coalesce(alone, F.ceil(F.col(own) / F.lit(side)))).cast("int")
+
+    return lc.join(rc, k).select(*k, pairs.alias("_pairs"), parts("_nl", "_nr").alias(LEFT_PARTS), parts("_nr", "_nl").alias(RIGHT_PARTS))
 
 
 def hot_key_parts(
@@ -87,28 +94,29 @@ def spread_join(
     hot = counts.where(F.col("_pairs") > pairs_per_task).drop("_pairs")
     if hot_keys <= max_broadcast_keys:
         hot = F.broadcast(hot)
-    lh = hot.select(*[F.col(a).alias(f"_l{a}") for a in k], F.col(PARTS).alias("_lparts"))
-    rh = hot.select(*[F.col(a).alias(f"_r{a}") for a in k], F.col(PARTS).alias("_rparts"))
+    lh = hot.select(*[F.col(a).alias(f"_l{a}") for a in k], F.col(LEFT_PARTS).alias("_lparts"), F.col(RIGHT_PARTS).alias("_lcopies"))
+    rh = hot.select(*[F.col(a).alias(f"_r{a}") for a in k], F.col(RIGHT_PARTS).alias("_rparts"), F.col(LEFT_PARTS).alias("_rcopies"))
 
     on_l = None
     for c, a in zip(left_keys, k):
         e = F.col(c) == F.col(f"_l{a}")
         on_l = e if on_l is None else on_l & e
+    # Part i of the left side meets part j of the right side under the salt i * (right parts) + j.
+    part = F.pmod(F.xxhash64(F.col(salt_col)), F.col("_lparts")) * F.col("_lcopies")
+    salts = F.transform(F.sequence(F.lit(0), F.col("_lcopies") - 1), lambda j: (part + j).cast("int"))
     salted_left = left.join(lh, on_l, "left").withColumn(
-        SALT,
-        F.when(F.col("_lparts").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(F.col(salt_col)), F.col("_lparts")).cast("int")
-        ),
-    ).drop(*[f"_l{a}" for a in k], "_lparts")
+        SALT, F.explode(F.when(F.col("_lparts").isNull(), F.array(F.lit(0))).otherwise(salts))
+    ).drop(*[f"_l{a}" for a in k], "_lparts", "_lcopies")
 
     on_r = None
     for c, a in zip(right_keys, k):
         e = F.col(c) == F.col(f"_r{a}")
         on_r = e if on_r is None else on_r & e
-    copies = F.when(F.col("_rparts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_rparts") - 1))
-    salted_right = right.join(rh, on_r, "left").withColumn(SALT, F.explode(copies)).drop(
-        *[f"_r{a}" for a in k], "_rparts"
-    )
+    part = F.pmod(F.xxhash64(*[right[c] for c in right.columns]), F.col("_rparts"))
+    salts = F.transform(F.sequence(F.lit(0), F.col("_rcopies") - 1), lambda i: (i * F.col("_rparts") + part).cast("int"))
+    salted_right = right.join(rh, on_r, "left").withColumn(
+        SALT, F.explode(F.when(F.col("_rparts").isNull(), F.array(F.lit(0))).otherwise(salts))
+    ).drop(*[f"_r{a}" for a in k], "_rparts", "_rcopies")
 
     lp = salted_left.repartition(partitions, *left_keys, SALT).withColumnRenamed(SALT, "_lsalt")
     rp = salted_right.repartition(partitions, *right_keys, SALT).withColumnRenamed(SALT, "_rsalt")

@@ -88,21 +88,10 @@ def late_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Periods each room held each status value, over the whole log.
-
-    A status edit hands one value over to the next, so the periods pair each
-    value's opening with its next closing (adjacent pairing).
-    """
-    edits = _edits(spark, tables_dir, "status", None)
-    return h.intervals_by_adjacency(edits).withColumnRenamed("private_id", "status")
+    """Periods each room held each status, over the whole log; a room has one status at a time."""
+    return h.value_periods(_edits(spark, tables_dir, "status", None), "status")
 
 
 def price_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Periods during which each room was listed at each price, over the whole log.
-
-    A price edit hands one amount over to the next, so the periods pair each
-    amount's opening with its next closing (adjacent pairing); amounts stay
-    as the log's text.
-    """
-    edits = _edits(spark, tables_dir, "price", None)
-    return h.intervals_by_adjacency(edits).withColumnRenamed("private_id", "price")
+    """Periods during which each room was listed at each price (as the log's text), over the whole log."""
+    return h.value_periods(_edits(spark, tables_dir, "price", None), "price")

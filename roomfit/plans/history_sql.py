@@ -109,14 +109,24 @@ m AS (
 SELECT id, data_id, p_day, max_prior_day FROM m WHERE max_prior_day > p_day
 """
 
-STATUS_PERIODS_SQL = (
-    CHANGE_INTERVALS_ADJACENT_SQL.replace("$.private_id", "$.status")
-    .replace("WHERE p_day >= DATE '2023-12-15' AND table_name = 'rooms'", "WHERE table_name = 'rooms'")
-    .replace("value AS private_id", "value AS status")
+STATUS_PERIODS_SQL = """
+WITH edits AS (
+    SELECT DISTINCT ON (id) id, data_id, p_day, json_extract(diff, '$.status') AS e
+    FROM room_history
+    WHERE table_name = 'rooms' AND json_valid(diff) AND json_type(diff) = 'OBJECT'
+      AND json_type(diff, '$.status') <> 'NULL'
+), changes AS (
+    SELECT id, data_id, p_day,
+        CASE WHEN json_type(e) = 'VARCHAR' THEN TRY_CAST(json_extract_string(e, '$') AS JSON) ELSE e END AS o
+    FROM edits
+), periods AS (
+    SELECT data_id AS room_data_id,
+        CASE WHEN json_type(o, '$.new') <> 'NULL' THEN json_extract_string(o, '$.new') END AS status,
+        p_day AS start_date,
+        lead(p_day) OVER (PARTITION BY data_id ORDER BY p_day, id) AS end_date
+    FROM changes
 )
+SELECT room_data_id, status, start_date, end_date FROM periods WHERE status IS NOT NULL
+"""
 
-PRICE_PERIODS_SQL = (
-    CHANGE_INTERVALS_ADJACENT_SQL.replace("$.private_id", "$.price")
-    .replace("WHERE p_day >= DATE '2023-12-15' AND table_name = 'rooms'", "WHERE table_name = 'rooms'")
-    .replace("value AS private_id", "value AS price")
-)
+PRICE_PERIODS_SQL = STATUS_PERIODS_SQL.replace("status", "price")

@@ -21,7 +21,7 @@ from roomfit.operators.rooms import block_price_stats as _block_price_stats
 from roomfit.operators.rooms import snapshot_changes as _snapshot_changes
 from roomfit.operators.rooms import snapshot_quality as _snapshot_quality
 from roomfit.operators.transit import line_neighbors as _line_neighbors
-from roomfit.session import checkpointed, scratch_path
+from roomfit.session import checkpointed, stored
 from roomfit.sources.tables import read_table, replace_partition
 
 
@@ -140,12 +140,17 @@ def run_matching_day(
     cfg: MatchConfig = DEFAULT_MATCH_CONFIG,
     location: str | None = None,
 ) -> DataFrame:
-    """Compute the day's match lists, publish them, and return the day's rows."""
-    if location is None and not spark.catalog.tableExists(table):
-        location = scratch_path(spark, table)
-    lists = MatchingStages(spark, tables_dir, cfg).lists()
+    """Compute the day's match lists, publish them, and return them.
+
+    The table's files lie under the warehouse folder unless ``location`` says
+    otherwise, and days that earlier sessions published there are found again.
+    The returned rows are this run's own; later runs don't change them.
+    """
+    if location is None:
+        location = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/published/{table}"
+    lists = stored(MatchingStages(spark, tables_dir, cfg).lists(), "match-lists")
     publish_matches(spark, lists, table, cfg.run_date, location)
-    return spark.table(table).where(F.col("run_date") == F.lit(cfg.run_date).cast("date")).drop("run_date")
+    return lists
 
 
 def room_customer_matching(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -12,6 +12,7 @@ def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
         .csv(path)
     )
 
@@ -26,6 +27,7 @@ def read_csv_inferred(spark: SparkSession, path: str, null: str = "NA") -> DataF
         spark.read.option("header", True)
         .option("inferSchema", True)
         .option("nullValue", null)
+        .option("escape", '"')
         .csv(path)
     )
 
@@ -35,15 +37,21 @@ def read_csv_named(spark: SparkSession, path: str, schema: StructType | str, ski
     return spark.read.schema(schema).option("header", skip_header).csv(path)
 
 
+def _writer(df: DataFrame) -> DataFrameWriter:
+    """Writes a header, keeps spaces at the ends of values, and doubles quotes inside them."""
+    writer = df.write.mode("overwrite").option("header", True).option("escape", '"')
+    return writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+
+
 def write_single_csv(df: DataFrame, path: str) -> None:
     """Publish a small result as one CSV file with a header, replacing the folder.
 
     All rows pass through one writer task, so use it for bounded results only;
     the computation before the final exchange keeps its parallelism.
     """
-    df.repartition(1).write.mode("overwrite").option("header", True).csv(path)
+    _writer(df.repartition(1)).csv(path)
 
 
 def write_csv_null_token(df: DataFrame, path: str, null: str = "NA") -> None:
     """CSV with a header, no index column, and ``null`` for missing values."""
-    df.write.mode("overwrite").option("header", True).option("nullValue", null).csv(path)
+    _writer(df).option("nullValue", null).csv(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -69,7 +69,8 @@ def replace_partition(
     partition instead of leaving the previous rows.
     """
     columns = [f for f in df.schema.fields if f.name != partition_col]
-    if not spark.catalog.tableExists(table):
+    is_new = not spark.catalog.tableExists(table)
+    if is_new:
         cols_ddl = ", ".join(f"`{f.name}` {_ddl_type(f.dataType)}" for f in columns)
         loc = f" LOCATION '{location}'" if location else ""
         spark.sql(
@@ -87,8 +88,6 @@ def replace_partition(
         f"SELECT {select_cols} FROM {view}"
     )
     spark.catalog.dropTempView(view)
-
-
-def run_date_of(created_at: Column) -> Column:
-    """The day key of a ``yyyy-MM-dd HH:mm:ss`` stamp: its first ten characters."""
-    return F.to_date(F.substring(created_at, 1, 10))
+    if is_new and location:
+        # Find the partitions that earlier sessions left there.
+        spark.sql(f"MSCK REPAIR TABLE {table}")

@@ -26,7 +26,25 @@ def test_spread_join_equals_plain_join(spark):
     spread = spread_join(left, right, ["lk", "lb"], ["rk", "rb"], "lid", 8, pairs_per_task=500).select("lid", "rid")
     assert sorted(spread.collect()) == sorted(plain.collect())
     parts = hot_key_parts(left, right, ["lk", "lb"], ["rk", "rb"], 500).collect()
-    assert parts and all(p["_parts"] > 1 for p in parts)
+    assert parts and all(p["_left_parts"] * p["_right_parts"] > 1 for p in parts)
+
+
+def test_one_row_against_many_is_cut_on_the_larger_side(spark):
+    left = spark.createDataFrame([(1, "hot")], "lid long, lk string")
+    right = spark.range(3000).selectExpr("id AS rid", "'hot' AS rk")
+    parts = hot_key_parts(left, right, ["lk"], ["rk"], 100).first()
+    assert (parts["_left_parts"], parts["_right_parts"]) == (1, 30)
+    joined = spread_join(left, right, ["lk"], ["rk"], "lid", 8, pairs_per_task=100)
+    assert joined.select("rid").distinct().count() == joined.count() == 3000
+    assert joined.groupBy(F.spark_partition_id()).count().count() > 3
+
+
+def test_copies_stay_far_below_the_pairs(spark):
+    left = spark.range(400).selectExpr("id AS lid", "'hot' AS lk")
+    right = spark.range(400).selectExpr("id AS rid", "'hot' AS rk")
+    parts = hot_key_parts(left, right, ["lk"], ["rk"], 1600).first()
+    copies = 400 * parts["_right_parts"] + 400 * parts["_left_parts"]
+    assert copies <= 400 * 400 / 10
 
 
 def test_spread_join_keeps_extra_condition(spark):
