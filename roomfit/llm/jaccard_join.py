@@ -13,8 +13,11 @@ one shingle.  Only sets that share such a segment are compared:
    too many segments of a size band, the clean ones also list their
    one-deletion neighbourhoods, which count double, so that the spoilt ones
    are rarely needed;
-3. sets that share a subset are compared with one leader of that subset, and
-   then with those that are still in another group.  The parity sketch rejects
+3. sets that share a subset are compared with one leader of that subset.  Many
+   texts that hold one passage share its subsets without being near duplicates,
+   so sets still in different groups are compared only if they also share one
+   of their rarest shingles, as all sets that reach the threshold do: first
+   with one set for each such shingle, then with all.  The parity sketch rejects
    most pairs (it never rejects a pair that reaches the threshold); the rest is
    compared shingle by shingle.
 """
@@ -26,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -125,6 +128,10 @@ class SegmentPlan:
             self._bands[j] = bits, cost, clean & (clean.mean() < 0.8)
         return self._bands[j]
 
+    def rarest_first(self, shingles: np.ndarray) -> np.ndarray:
+        """The shingles of a set, those from the least loaded parts of the universe first."""
+        return shingles[np.lexsort((shingles, self._excess[(shingles >> _U64(64 - LOAD_BITS)).astype(np.int64)]))]
+
     def keys(self, shingles: np.ndarray, min_percent: int) -> np.ndarray:
         """Hashes of the segment subsets by which a set is found, in its own band and in the next if a partner may lie there."""
         n = len(shingles)
@@ -282,23 +289,65 @@ def _texts_of_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.filter(pa.array(same, pa.bool_()))
 
 
-def _still_apart(shared: DataFrame, labels: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs of fellows of one subset that the first links left in different groups, and whose sizes allow a link."""
-    members = (
-        shared.where(F.size("fellows") > 1)
-        .select(F.xxhash64("fellows", "leader").alias("subset"), F.explode("fellows").alias("node"))
-        .join(labels, "node", "left")
-        .withColumn("label", F.coalesce("label", "node"))
-        .join(sets.select("node", F.col("n_shingles").alias("n")), "node")
+def _rarest_shingles(load: bytes, min_percent: int):
+    """For each set, the shingles of which every partner holds one: its rarest, in an order common to all sets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plan, seen = SegmentPlan(np.frombuffer(load, np.int64)), set()
+        for batch in batches:
+            nodes, rarest = [], []
+            for s in shingle_sets(batch.column("text"), SHINGLE_WORDS):
+                if len(s) and (node := set_identity(s)) not in seen:
+                    seen.add(node)
+                    nodes.append(node)
+                    rarest.append(plan.rarest_first(s)[: n_prefix(len(s), min_percent)].view(np.int64))
+            yield pa.record_batch([pa.array(nodes, pa.int64()), pa.array(rarest, pa.list_(pa.int64()))], names=["node", "rarest"])
+
+    return run
+
+
+def _labelled(frame: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add each node's group; a node without links is its own."""
+    return frame.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+
+def _doubtful_sets(shared: DataFrame, labels: DataFrame, sets: DataFrame, rarest: DataFrame) -> DataFrame:
+    """Sets that share a subset with a set of another group: a row (node, n, place, shingle) for each of their rarest shingles."""
+    fellows = shared.where(F.size("fellows") > 1).select(F.xxhash64("fellows", "leader").alias("subset"), F.explode("fellows").alias("node"))
+    fellows = stored(_labelled(fellows, labels), "subset-members")
+    mixed = fellows.groupBy("subset").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    doubtful = fellows.join(mixed, "subset", "left_semi").select("node").distinct().join(sets.select("node", F.col("n_shingles").alias("n")), "node")
+    return stored(doubtful.join(rarest.dropDuplicates(["node"]), "node").select("node", "n", F.posexplode("rarest").alias("place", "shingle")), "rarest-shingles")
+
+
+def _may_agree(n: str, place: str, other_n: str, other_place: str, min_percent: int) -> Column:
+    """Whether two sets can reach the threshold if the shingles at these places are the first that they share."""
+    shared = F.least(F.col(n) - F.col(place), F.col(other_n) - F.col(other_place))
+    return shared * (100 + min_percent) >= (F.col(n) + F.col(other_n)) * min_percent
+
+
+def _pairs_with_one(members: DataFrame, labels: DataFrame, min_percent: int) -> DataFrame:
+    """Each doubtful set with one set of another group for each shingle that it lists; every shingle picks its own."""
+    members = _labelled(members, labels)
+    picked = members.groupBy("shingle").agg(F.min(F.struct("place", F.xxhash64("node", "shingle"), "node", "label", "n")).alias("one"), F.min("label").alias("low"), F.max("label").alias("high"))
+    return (
+        members.join(picked.where("low <> high").select("shingle", "one"), "shingle")
+        .where((F.col("label") != F.col("one.label")) & _may_agree("n", "place", "one.n", "one.place", min_percent))
+        .select(F.greatest("node", "one.node").alias("a"), F.least("node", "one.node").alias("b"))
+        .distinct()
     )
-    members = stored(members, "subset-members")
-    mixed = members.groupBy("subset").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.mode("label").alias("main")).where("low <> high")
-    members = members.join(mixed.select("subset", "main"), "subset")
-    few = members.where("label <> main").select("subset", F.col("node").alias("a"), F.col("label").alias("label_a"), F.col("n").alias("n_a"))
+
+
+def _pairs_still_apart(members: DataFrame, labels: DataFrame, min_percent: int) -> DataFrame:
+    """All pairs of doubtful sets that list the same shingle, are in different groups and can still reach the threshold."""
+    members = _labelled(members, labels)
+    mixed = members.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.mode("label").alias("main")).where("low <> high")
+    members = stored(members.join(mixed.select("shingle", "main"), "shingle"), "mixed-shingles")
+    few = members.where("label <> main").select("shingle", F.col("node").alias("a"), F.col("label").alias("label_a"), F.col("n").alias("n_a"), F.col("place").alias("place_a"))
     return (
-        few.join(members.withColumnRenamed("node", "b"), "subset")
+        few.join(members.withColumnRenamed("node", "b"), "shingle")
         .where((F.col("label") == F.col("main")) | (F.col("label_a") < F.col("label")))
-        .where(F.least("n", "n_a") * 100 >= F.greatest("n", "n_a") * min_percent)
+        .where(_may_agree("n", "place", "n_a", "place_a", min_percent))
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
     )
@@ -334,7 +383,11 @@ def near_duplicate_groups(documents: DataFrame, min_percent: int = MIN_PERCENT)
 
     led = shared.select(F.col("leader").alias("x"), F.explode("fellows").alias("y")).select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
     links = stored(_verified(led, sets, documents, min_percent), "links")
-    apart = _still_apart(shared, connected_components(links), sets, min_percent)
+    rarest = documents.select("text").mapInArrow(_rarest_shingles(load.tobytes(), min_percent), "node long, rarest array<long>")
+    labels = connected_components(links)
+    members = _doubtful_sets(shared, labels, sets, rarest)
+    links = stored(links.unionByName(_verified(_pairs_with_one(members, labels, min_percent), sets, documents, min_percent)), "links")
+    apart = _pairs_still_apart(members, connected_components(links), min_percent)
     labels = connected_components(links.unionByName(_verified(apart, sets, documents, min_percent)))
 
     smallest = sets.join(labels, "node").groupBy("label").agg(F.min("doc_id").alias("component_id"))

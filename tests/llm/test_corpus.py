@@ -45,7 +45,7 @@ def _shingles(text: str | None) -> set:
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicate_groups_equal_brute_force(documents):
+def _assert_groups_equal_brute_force(documents):
     rows = [(r.doc_id, _shingles(r.text)) for r in documents.collect()]
     label = list(range(len(rows)))
     for i, (_, a) in enumerate(rows):
@@ -58,6 +58,22 @@ def test_near_duplicate_groups_equal_brute_force(documents):
     assert sorted(map(str, (tuple(r) for r in jaccard_join.near_duplicate_groups(documents).collect()))) == sorted(map(str, expected))
 
 
+def test_near_duplicate_groups_equal_brute_force(documents):
+    _assert_groups_equal_brute_force(documents)
+
+
+def test_groups_of_edited_copies_and_of_texts_around_one_passage_equal_brute_force(spark):
+    rnd = random.Random(12)
+    own = lambda n: [f"y{rnd.randrange(10**6)}" for _ in range(n)]
+    base, passage, texts = own(140), own(70), []
+    for i in range(120):
+        copy = list(base)
+        for _ in range(rnd.randint(0, 7)):
+            copy[rnd.randrange(len(copy))] = own(1)[0]
+        texts += [copy, [*passage, *own(rnd.randint(5, 25))]]
+    _assert_groups_equal_brute_force(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+
+
 def test_sketches_never_exceed_the_true_difference():
     rng = np.random.default_rng(1)
     for size, other in ((5, 7), (60, 60), (60, 75), (900, 1100)):
