@@ -289,35 +289,65 @@ def _texts_of_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.filter(pa.array(same, pa.bool_()))
 
 
-def _rarest_shingles(load: bytes, min_percent: int):
+def _rarest_shingles(load: bytes, tasks: int, min_percent: int):
     """For each set, the shingles of which every partner holds one: its rarest, in an order common to all sets."""
 
+    def packed(nodes: list[np.ndarray], shingles: list[np.ndarray], places: list[np.ndarray]) -> pa.RecordBatch:
+        node, shingle, place = (np.concatenate(x) for x in (nodes, shingles, places))
+        part = (shingle % _U64(tasks)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        bounds = np.flatnonzero(np.diff(part[order], prepend=-1))
+        cuts = list(zip(bounds.tolist(), [*bounds[1:].tolist(), len(part)]))
+        columns = [node[order], (shingle >> _U64(32)).astype(np.uint32)[order], place[order]]
+        return pa.record_batch([pa.array(part[order][bounds], pa.int64()), *(pa.array([x[a:b].tobytes() for a, b in cuts], pa.binary()) for x in columns)], names=["part", "nodes", "shingles", "places"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plan, seen = SegmentPlan(np.frombuffer(load, np.int64)), set()
+        nodes, shingles, places, held = [], [], [], 0
         for batch in batches:
-            nodes, rarest = [], []
             for s in shingle_sets(batch.column("text"), SHINGLE_WORDS):
-                if len(s) and (node := set_identity(s)) not in seen:
-                    seen.add(node)
-                    nodes.append(node)
-                    rarest.append(plan.rarest_first(s)[: n_prefix(len(s), min_percent)].view(np.int64))
-            yield pa.record_batch([pa.array(nodes, pa.int64()), pa.array(rarest, pa.list_(pa.int64()))], names=["node", "rarest"])
+                if not len(s) or (node := set_identity(s)) in seen:
+                    continue
+                seen.add(node)
+                shingles.append(plan.rarest_first(s)[: n_prefix(len(s), min_percent)])
+                places.append(np.arange(len(shingles[-1]), dtype=np.uint32))
+                nodes.append(np.full(len(shingles[-1]), node, np.int64))
+                held += len(shingles[-1])
+                if held >= 1_000_000:
+                    yield packed(nodes, shingles, places)
+                    nodes, shingles, places, held = [], [], [], 0
+        if held:
+            yield packed(nodes, shingles, places)
 
     return run
 
 
+def _listed_twice(group: pd.DataFrame) -> pd.DataFrame:
+    """The rarest shingles of one part that more than one set lists."""
+    nodes, shingles, places = (np.concatenate([np.frombuffer(x, kind) for x in group[c]]) for c, kind in (("nodes", np.int64), ("shingles", np.uint32), ("places", np.uint32)))
+    order = np.lexsort((nodes, shingles))
+    nodes, shingles, places = nodes[order], shingles[order], places[order]
+    fresh = np.ones(len(nodes), bool)
+    fresh[1:] = (shingles[1:] != shingles[:-1]) | (nodes[1:] != nodes[:-1])
+    nodes, shingles, places = nodes[fresh], shingles[fresh], places[fresh]
+    again = shingles[1:] == shingles[:-1]
+    shared = np.append(again, False) | np.append(False, again)
+    name = shingles[shared].astype(np.int64) << 24 | int(group["part"].iloc[0])
+    return pd.DataFrame({"node": nodes[shared], "place": places[shared].astype(np.int64), "shingle": name})
+
+
 def _labelled(frame: DataFrame, labels: DataFrame) -> DataFrame:
     """Add each node's group; a node without links is its own."""
     return frame.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 
 def _doubtful_sets(shared: DataFrame, labels: DataFrame, sets: DataFrame, rarest: DataFrame) -> DataFrame:
-    """Sets that share a subset with a set of another group: a row (node, n, place, shingle) for each of their rarest shingles."""
+    """Sets that share a subset with a set of another group: a row (node, n, place, shingle) for each of their rarest shingles that others list too."""
     fellows = shared.where(F.size("fellows") > 1).select(F.xxhash64("fellows", "leader").alias("subset"), F.explode("fellows").alias("node"))
     fellows = stored(_labelled(fellows, labels), "subset-members")
     mixed = fellows.groupBy("subset").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
     doubtful = fellows.join(mixed, "subset", "left_semi").select("node").distinct().join(sets.select("node", F.col("n_shingles").alias("n")), "node")
-    return stored(doubtful.join(rarest.dropDuplicates(["node"]), "node").select("node", "n", F.posexplode("rarest").alias("place", "shingle")), "rarest-shingles")
+    return stored(rarest.join(doubtful, "node").select("node", "n", "place", "shingle"), "rarest-shingles")
 
 
 def _may_agree(n: str, place: str, other_n: str, other_place: str, min_percent: int) -> Column:
@@ -383,7 +413,13 @@ def near_duplicate_groups(documents: DataFrame, min_percent: int = MIN_PERCENT)
 
     led = shared.select(F.col("leader").alias("x"), F.explode("fellows").alias("y")).select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
     links = stored(_verified(led, sets, documents, min_percent), "links")
-    rarest = documents.select("text").mapInArrow(_rarest_shingles(load.tobytes(), min_percent), "node long, rarest array<long>")
+    rarest = (
+        documents.select("text")
+        .mapInArrow(_rarest_shingles(load.tobytes(), tasks, min_percent), "part long, nodes binary, shingles binary, places binary")
+        .repartition(tasks, "part")
+        .groupBy("part")
+        .applyInPandas(_listed_twice, "node long, place long, shingle long")
+    )
     labels = connected_components(links)
     members = _doubtful_sets(shared, labels, sets, rarest)
     links = stored(links.unionByName(_verified(_pairs_with_one(members, labels, min_percent), sets, documents, min_percent)), "links")
