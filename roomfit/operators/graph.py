@@ -35,7 +35,8 @@ def fewest_stops(links: DataFrame) -> DataFrame:
     k = 0
     while True:
         k += 1
-        known = reduce(DataFrame.unionByName, reached).select("src", "dst")
+        # Edges go both ways, so a step leads at most one stop back: the last two rounds hold all known pairs it can meet.
+        known = reduce(DataFrame.unionByName, reached[-2:]).select("src", "dst")
         step = (
             frontier.join(edges, frontier["dst"] == edges["a"])
             .select("src", F.col("b").alias("dst"))

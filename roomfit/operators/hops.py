@@ -72,10 +72,3 @@ def annotate_hops(
         .cast("int")
     )
     return out.select(*df.columns, subs.alias("subs_num"), status.alias("hop_status"))
-
-
-def hop_status_summary(annotated: DataFrame) -> DataFrame:
-    """Rows and mean stop count per (lookup outcome, review label)."""
-    return annotated.groupBy("hop_status", "judge").agg(
-        F.count(F.lit(1)).alias("row_count"), F.avg(F.col("subs_num").cast("double")).alias("avg_subs_num")
-    )

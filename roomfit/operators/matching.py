@@ -226,7 +226,14 @@ def merge_pairs(pairs: DataFrame) -> DataFrame:
 def scored_pairs(
     rooms: DataFrame, neighbors: DataFrame, users: DataFrame, cfg: MatchConfig = DEFAULT_MATCH_CONFIG
 ) -> DataFrame:
-    """Eligible pairs, one per (mobile, room), with all scores."""
+    """Eligible pairs, one per (mobile, room), with all scores.
+
+    Repeated rooms, renters and ways between two places would only repeat
+    pairs, so they are dropped before the join.
+    """
+    rooms = rooms.select(*ROOM_FIELDS).distinct()
+    users = users.select(*RENTER_FIELDS).distinct()
+    neighbors = neighbors.groupBy("city", "name", "neighbor").agg(F.min("level").alias("level"))
     return reduce_pairs(add_scores(eligible_rows(rooms, neighbors, users, cfg), cfg))
 
 
@@ -255,18 +262,69 @@ def match_lists(room_top: DataFrame, run_ts: str) -> DataFrame:
     ).select("room_id", "mobiles", run_stamp(run_ts).alias("created_at"))
 
 
-def rule_rejection_counts(candidates: DataFrame, cfg: MatchConfig = DEFAULT_MATCH_CONFIG) -> DataFrame:
-    """How many candidate rows each rule rejects, plus all-passed and total rows."""
-    checks = rule_checks(cfg)
-    aggs = [F.sum(F.when(~c, 1).otherwise(0)).alias(name) for name, c in checks.items()]
-    aggs.append(F.sum(F.when(all_rules(cfg), 1).otherwise(0)).alias("all_passed"))
-    aggs.append(F.count(F.lit(1)).alias("candidates"))
-    totals = candidates.agg(*aggs)
-    names = [*checks.keys(), "all_passed", "candidates"]
-    stacked = F.explode(
-        F.array(*[F.struct(F.lit(n).alias("rule"), F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("failing")) for n in names])
+def rule_rejection_counts(
+    rooms: DataFrame, neighbors: DataFrame, users: DataFrame, cfg: MatchConfig = DEFAULT_MATCH_CONFIG
+) -> DataFrame:
+    """How many candidate rows each rule rejects, plus all-passed and total rows.
+
+    Rows are counted per place and value on each side, and the counts are
+    multiplied; only rows that may pass every rule are formed as pairs.
+    """
+    near = neighbors.select("city", "name", F.col("neighbor").alias("place"))
+    days, months, band = F.col("sf_remain_days"), F.col("plan_months"), F.lit(cfg.price_band)
+    room_rows = rooms.select(
+        F.col("city_name").alias("city"),
+        F.col("block").alias("name"),
+        "rent_type",
+        F.when(days <= cfg.lease_days, "short").when(days > cfg.lease_days, "long").alias("term"),
+        F.col("price").alias("room_price"),
+        F.floor(F.col("price") / band).alias("bucket"),
+        F.col("room_id").cast("string").alias("contract_id"),
+        F.col("suite_id").cast("string").alias("suite_id"),
+    )
+    either = F.array(F.lit("short"), F.lit("long"))
+    renter_rows = users.select(
+        "city",
+        F.col("poiblock1").alias("place"),
+        "rent_type",
+        F.when(months.isNull(), either).when(months < cfg.lease_months, F.array(F.lit("short"))).otherwise(F.array(F.lit("long"))).alias("terms"),
+        F.col("price").alias("renter_price"),
+        F.floor(F.col("price") / band).alias("own_bucket"),
+        F.array_distinct(split_id_list("contract_blacklist")).alias("contract_ids"),
+        F.array_distinct(split_id_list("dk_blacklist")).alias("suite_ids"),
     )
-    return totals.select(stacked.alias("r")).select("r.rule", "r.failing")
+
+    def meetings(supply: DataFrame, demand: DataFrame, keys=(), room_values=(), renter_values=(), where=None) -> DataFrame:
+        """The number ``n`` of room and renter rows that meet at a place and agree in ``keys``."""
+        s = supply.groupBy("city", "name", *keys, *room_values).agg(F.count(F.lit(1)).alias("rooms"))
+        s = s.join(near, ["city", "name"]).groupBy("city", "place", *keys, *room_values).agg(F.sum("rooms").alias("rooms"))
+        d = demand.groupBy("city", "place", *keys, *renter_values).agg(F.count(F.lit(1)).alias("renters"))
+        met = s.join(d, ["city", "place", *keys])
+        return (met if where is None else met.where(where)).agg(F.sum(F.col("rooms") * F.col("renters")).alias("n"))
+
+    def listed(item: str, items: str) -> DataFrame:
+        """Rows whose blacklist names the room; a present list also rejects a room without an id."""
+        named = meetings(room_rows, renter_rows.withColumn(item, F.explode(items)), [item])
+        return named.unionByName(meetings(room_rows.where(F.col(item).isNull()), renter_rows.where(F.col(items).isNotNull())))
+
+    buckets = F.explode(F.array(*[F.col("own_bucket") + i for i in (-1, 0, 1)]))
+    in_band = F.abs(F.col("room_price") - F.col("renter_price")) <= band
+    passing = {
+        "price_band": meetings(room_rows, renter_rows.withColumn("bucket", buckets), ["bucket"], ["room_price"], ["renter_price"], in_band),
+        "rent_type": meetings(room_rows, renter_rows, ["rent_type"]),
+        "lease_term": meetings(room_rows, renter_rows.withColumn("term", F.explode("terms")), ["term"]),
+    }
+    counts = meetings(room_rows, renter_rows).select(F.explode(F.array(*[F.lit(x) for x in (*passing, "candidates")])).alias("rule"), "n")
+    for rule, passed in passing.items():
+        counts = counts.unionByName(passed.select(F.lit(rule).alias("rule"), (-F.col("n")).alias("n")))
+    failing = {
+        "contract_blacklist": listed("contract_id", "contract_ids"),
+        "suite_blacklist": listed("suite_id", "suite_ids"),
+        "all_passed": eligible_rows(rooms, neighbors, users, cfg).agg(F.count(F.lit(1)).alias("n")),
+    }
+    for rule, failed in failing.items():
+        counts = counts.unionByName(failed.select(F.lit(rule).alias("rule"), "n"))
+    return counts.groupBy("rule").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("failing"))
 
 
 def blacklisted_pairs(candidates: DataFrame, cfg: MatchConfig = DEFAULT_MATCH_CONFIG) -> DataFrame:

@@ -35,10 +35,14 @@ def effective_users(renters: DataFrame, status: DataFrame, cfg: MatchConfig = DE
 
 
 def duplicate_mobiles(renters: DataFrame, cfg: MatchConfig = DEFAULT_MATCH_CONFIG) -> DataFrame:
-    """Mobiles held by two or more renter records, with their ids ascending."""
+    """Mobiles held by two or more renter records, with their ids ascending.
+
+    Records are counted first, so that only repeated mobiles gather their ids.
+    """
+    held = renters.where(F.col("mobile") != F.lit(cfg.blank_mobile)).select("mobile", "id")
+    repeated = held.groupBy("mobile").agg(F.count(F.lit(1)).alias("records")).where(F.col("records") >= 2)
     return (
-        renters.where(F.col("mobile") != F.lit(cfg.blank_mobile))
+        held.join(repeated.select("mobile"), "mobile", "left_semi")
         .groupBy("mobile")
         .agg(F.count(F.lit(1)).alias("records"), F.sort_array(F.collect_list("id")).alias("ids"))
-        .where(F.col("records") >= 2)
     )

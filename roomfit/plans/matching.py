@@ -67,6 +67,11 @@ class MatchingStages:
     def scored(self) -> DataFrame:
         return self._stage(":scored", lambda: m.scored_pairs(self.rooms(), self.neighbors(), self.users(), self.cfg))
 
+    def keep_scored(self) -> None:
+        """Write the scored pairs once, for reports that read them several times."""
+        narrow = self.scored().select("mobile", "room_id", "level", "renter_id", "score")
+        self._tables[":scored"] = stored(narrow, "scored-pairs")
+
     def user_top(self) -> DataFrame:
         return self._stage(":user_top", lambda: m.user_top_rooms(self.scored(), self.cfg.rooms_per_renter))
 
@@ -166,7 +171,7 @@ def match_lists(spark: SparkSession, tables_dir: str, cfg: MatchConfig = DEFAULT
 def rule_rejection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows each eligibility rule rejects among all candidates."""
     st = MatchingStages(spark, tables_dir)
-    return m.rule_rejection_counts(st.candidates(), st.cfg)
+    return m.rule_rejection_counts(st.rooms(), st.neighbors(), st.users(), st.cfg)
 
 
 def blacklisted_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,6 +199,7 @@ def price_band_sweep(spark: SparkSession, tables_dir: str, bands=(250, 500, 1000
 def candidate_counts_per_room(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vacant room: eligible renters and renters on its final list."""
     st = MatchingStages(spark, tables_dir)
+    st.keep_scored()
     rooms = st.rooms().select("room_id").distinct()
     eligible = st.scored().groupBy("room_id").agg(F.count_distinct("mobile").alias("eligible"))
     listed = st.room_top().groupBy("room_id").agg(F.count(F.lit(1)).alias("listed"))
@@ -219,6 +225,7 @@ def _drop_stage(keys: list[str], frame: DataFrame, candidates: DataFrame, eligib
 def unmatched_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vacant rooms without a renter list, and the stage where they dropped out."""
     st = MatchingStages(spark, tables_dir)
+    st.keep_scored()
     rooms = st.rooms().groupBy("room_id").agg(F.first("city_name").alias("city_name"), F.first("block").alias("block"))
     listed = st.room_top().select("room_id").distinct()
     missing = rooms.join(listed, "room_id", "left_anti")
@@ -229,6 +236,7 @@ def unmatched_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contactable renters on no room's list, and the stage where they dropped out."""
     st = MatchingStages(spark, tables_dir)
+    st.keep_scored()
     mobiles = st.users().select("mobile").distinct()
     listed = st.room_top().select("mobile").distinct()
     missing = mobiles.join(listed, "mobile", "left_anti")

@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 from roomfit.operators import graph, hops, transit
 from roomfit.operators.review import predict_review_labels
 from roomfit.plans.matching import MatchingStages
-from roomfit.session import scratch_path
-from roomfit.sources.csv_files import write_csv_null_token
-from roomfit.sources.tables import read_table
+from roomfit.session import scratch_path, stored
+from roomfit.sources.csv_files import read_csv_inferred, read_csv_named, write_csv_null_token
+from roomfit.sources.tables import read_table, sql_over_views
 
 AUDIT_CITY = "Anhelin"
 
+STATUS_SUMMARY = """
+SELECT hop_status, judge, count(*) AS row_count, avg(CAST(subs_num AS DOUBLE)) AS avg_subs_num
+FROM annotated_matches GROUP BY hop_status, judge
+"""
+
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
@@ -49,39 +54,51 @@ def directed_hop_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hops.directed_hop_lookup(_t(spark, tables_dir, "station_hops"))
 
 
+def _annotated(matches: DataFrame, stations: DataFrame, hop_counts: DataFrame, city: str) -> DataFrame:
+    with_city = matches.withColumn("_city", F.lit(city))
+    return hops.annotate_hops(with_city, stations, hop_counts, "_city", "block", "poiblock1", "app_poiblock1").drop("_city")
+
+
 def annotated_audit(spark: SparkSession, tables_dir: str, city: str = AUDIT_CITY) -> DataFrame:
-    audit = _t(spark, tables_dir, "hop_audit")
-    with_city = audit.withColumn("_city", F.lit(city))
-    out = hops.annotate_hops(
-        with_city,
-        _t(spark, tables_dir, "stations"),
-        _t(spark, tables_dir, "station_hops"),
-        "_city",
-        "block",
-        "poiblock1",
-        "app_poiblock1",
-    )
-    return out.drop("_city")
+    """Flagged matches of one city with their stop count and lookup status."""
+    return _annotated(*[_t(spark, tables_dir, name) for name in ("hop_audit", "stations", "station_hops")], city)
+
+
+def _published(annotated: DataFrame, out_path: str | None) -> DataFrame:
+    """Write ``annotated`` once; the CSV and the returned frame both read that copy."""
+    result = stored(annotated, "hop_annotation")
+    write_csv_null_token(result, out_path or scratch_path(annotated.sparkSession, "hop_annotation_csv"))
+    return result
 
 
 def hop_annotation(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Flagged matches with their stop count and lookup status, published as CSV.
 
-    The CSV has a header, ``NA`` for missing values and no index column.  The
-    result is materialised once as Parquet; the CSV and the returned frame
-    both read that copy.
+    The CSV has a header, ``NA`` for missing values and no index column.
     """
-    annotated = annotated_audit(spark, tables_dir)
-    stored = scratch_path(spark, "hop_annotation")
-    annotated.write.parquet(stored)
-    result = spark.read.parquet(stored)
-    write_csv_null_token(result, out_path or scratch_path(spark, "hop_annotation_csv"))
-    return result
+    return _published(annotated_audit(spark, tables_dir), out_path)
+
+
+def annotate_match_file(
+    stations: DataFrame, matches_path: str, hops_path: str, out_path: str | None = None, city: str = AUDIT_CITY
+) -> DataFrame:
+    """Annotate a CSV file of one city's flagged matches with stop counts, and publish it as CSV.
+
+    The matches have a header and ``NA`` for missing values; mobiles are
+    returned as text.  The stop counts have no header: origin id, target id,
+    number of stops.
+    """
+    spark = stations.sparkSession
+    matches = read_csv_inferred(spark, matches_path)
+    matches = matches.withColumn("mobile", F.col("mobile").cast("string"))
+    hop_counts = read_csv_named(spark, hops_path, "sub1 bigint, sub2 bigint, nums int")
+    in_city = transit.stations_in_city(stations, city).withColumn("city", F.lit(city))
+    return _published(_annotated(matches, in_city, hop_counts, city), out_path)
 
 
 def hop_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annotated audit rows per lookup outcome and review label."""
-    return hops.hop_status_summary(annotated_audit(spark, tables_dir))
+    return sql_over_views(spark, STATUS_SUMMARY, annotated_matches=annotated_audit(spark, tables_dir))
 
 
 def match_hop_distances(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,11 +45,6 @@ def overwrite_table(df: DataFrame, table: str) -> None:
     df.write.mode("overwrite").format("parquet").saveAsTable(table)
 
 
-def drop_table(spark: SparkSession, table: str) -> None:
-    """Drop a table if it exists; the files of an external table remain."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-
-
 def _ddl_type(data_type) -> str:
     return data_type.simpleString()
 

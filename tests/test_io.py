@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from roomfit.plans.transit import annotate_match_file
 from roomfit.sources import csv_files, feeds, jdbc, tables
 
 
@@ -155,3 +156,18 @@ def test_hop_annotation_is_published_as_csv_with_na(spark, sf001):
     assert back.columns == result.columns and back.count() == result.count()
     missing = result.where(F.col("subs_num").isNull()).count()
     assert back.where(F.col("subs_num") == "NA").count() == missing > 0
+
+
+def test_match_file_is_annotated_from_csv_and_published_as_csv(spark):
+    folder, out = _tmp(), os.path.join(_tmp(), "out")
+    # Made-up matches and stop counts; one wanted place is missing, one station lies in another city.
+    with open(os.path.join(folder, "matches.csv"), "w", encoding="utf-8") as fh:
+        fh.write("room_id,mobile,block,poiblock1,app_poiblock1\n1,139,North,South,NA\n2,138,South,NA,North\n3,137,North,Far,NA\n")
+    with open(os.path.join(folder, "hops.csv"), "w", encoding="utf-8") as fh:
+        fh.write("1,2,5\n")
+    stations = spark.createDataFrame([(1, "X", "North", "0,0"), (2, "X", "South", "0,0"), (3, "Y", "Far", "0,0")], "id long, city string, name string, lng_lat string")
+    paths = [os.path.join(folder, name) for name in ("matches.csv", "hops.csv")]
+    got = annotate_match_file(stations, *paths, out, "X").orderBy("room_id").collect()
+    assert [(r.mobile, r.subs_num, r.hop_status) for r in got] == [("139", 5, "forward"), ("138", 5, "reverse"), ("137", None, "unknown_station")]
+    published = csv_files.read_csv_strings(spark, out).orderBy("room_id").collect()
+    assert [r.subs_num for r in published] == ["5", "5", "NA"]

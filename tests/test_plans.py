@@ -46,3 +46,15 @@ def test_candidate_join_reuses_its_salted_partitioning(spark, sf001):
     assert physical.count("REPARTITION_BY_NUM") == 2
     join_line = [line for line in physical.splitlines() if "SortMergeJoin" in line and "_lsalt" in line]
     assert join_line, "the candidate join keys include the salt"
+
+
+def test_reports_on_scored_pairs_join_candidates_once(spark, sf001):
+    for report in (matching.candidate_counts_per_room, matching.unmatched_rooms, matching.unmatched_users):
+        # The scored pairs are written before the report reads them, so no candidate join is left in its own plan.
+        assert "_lsalt" not in report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rule_counts_form_only_pairs_on_eligible_keys(spark, sf001):
+    plan = matching.rule_rejection_counts(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    salted = [line for line in plan.splitlines() if "Join Inner" in line and "_lsalt" in line]
+    assert len(salted) == 1 and "r_bucket" in salted[0]
