@@ -24,11 +24,11 @@ from roomfit.llm.words import text_slices
 #: How texts are split before encoding; each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded words that a task remembers at a time.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 #: Text that a task encodes at a time.
 SLICE_BYTES = 4 << 20
 #: Neighbouring tokens that a task remembers as allowed or not.
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PAIRS = 500_000
 
 _NEVER = 1 << 62
 
