@@ -31,7 +31,7 @@ MIN_LEFT_PERCENT = 50
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 _STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-_SCHEMA = f"doc_id long, host string, identity long, {_STATISTICS}, family long, lines array<struct<line: long, words: long, beside: long>>"
+_SCHEMA = f"doc_id long, host string, identity long, copied long, {_STATISTICS}, lines array<struct<line: long, words: long>>"
 
 
 def _repeated(values: np.ndarray) -> np.ndarray:
@@ -52,10 +52,10 @@ def repeated_window_words(words: np.ndarray, size: int = 3) -> int:
 
 
 def _text_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    line_type = pa.struct([("line", pa.int64()), ("words", pa.int64()), ("beside", pa.int64())])
+    line_type = pa.struct([("line", pa.int64()), ("words", pa.int64())])
     for batch in batches:
-        columns: list[list[int | None]] = [[], [], [], [], [], []]
-        line_keys, line_words, beside, line_ends = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [0]
+        columns: list[list[int]] = [[], [], [], [], []]
+        line_keys, line_words, line_ends = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [0]
         for part in text_slices(batch.column("text")):
             starts, ends = spans(~SPACE[part.data], part.offsets)
             words = hash_spans(part.data, starts, ends, fold_case=False)
@@ -75,21 +75,18 @@ def _text_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                     int(symbols[row + 1] - symbols[row]),
                     int(filled.sum()) - len(np.unique(whole[here][filled])),
                     repeated_window_words(words[a:b]),
-                    int(keys[0].astype(np.int64)) if len(keys) else None,
                 )
                 for column, value in zip(columns, values):
                     column.append(value)
                 line_keys.append(keys.astype(np.int64))
-                # The smallest other line of the text; the line itself if it is the only one.
-                beside.append(np.where(np.arange(len(keys)) == 0, keys[1:2] if len(keys) > 1 else keys[:1], keys[:1]).astype(np.int64) if len(keys) else line_keys[0])
                 line_words.append(np.bincount(at, weights=per_line[here][filled], minlength=len(keys)).astype(np.int64))
                 line_ends.append(line_ends[-1] + len(keys))
         lines_column = pa.ListArray.from_arrays(
             pa.array(line_ends, pa.int32()),
-            pa.StructArray.from_arrays([pa.array(np.concatenate(line_keys)), pa.array(np.concatenate(line_words)), pa.array(np.concatenate(beside))], fields=list(line_type)),
+            pa.StructArray.from_arrays([pa.array(np.concatenate(line_keys)), pa.array(np.concatenate(line_words))], fields=list(line_type)),
         )
-        arrays = [batch.column(c) for c in ("doc_id", "host", "identity")] + [pa.array(c, pa.int64()) for c in columns] + [lines_column]
-        names = ["doc_id", "host", "identity", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "family", "lines"]
+        arrays = [batch.column(c) for c in ("doc_id", "host", "identity", "copied")] + [pa.array(c, pa.int64()) for c in columns] + [lines_column]
+        names = ["doc_id", "host", "identity", "copied", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"]
         yield pa.record_batch(arrays, names=names)
 
 
@@ -102,9 +99,9 @@ def judge_documents(
     """Judge each row of (doc_id, text, source) by its words and by its host's boilerplate; the source is the host.
 
     Lines are compared without white space at their ends and with A-Z as a-z.
-    Copies of one document count once: a line's frequency in a host is the
-    number of different lines that stand beside it as the smallest other line
-    hash of a text.  So a text that was copied often isn't taken for boilerplate.
+    A line's frequency in a host is the number of different texts that hold it.
+    Copies of one text count once, so a text that was copied often isn't taken
+    for boilerplate.
 
     Returns doc_id, identity (see ``row_identity``), n_words, word_chars,
     n_symbols, n_dup_lines, n_repeat_words, base_failed, n_common_words (words
@@ -112,26 +109,26 @@ def judge_documents(
     without a source share one host; repeated rows are judged alike.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col("source").cast("string").alias("source"))
-    judged = rows.select("doc_id", "text", F.col("source").alias("host"), row_identity().alias("identity")).mapInArrow(_text_statistics, _SCHEMA)
+    judged = rows.select("doc_id", "text", F.col("source").alias("host"), row_identity().alias("identity"), F.xxhash64("text").alias("copied")).mapInArrow(_text_statistics, _SCHEMA)
     judged = stored(judged.withColumn("row", F.monotonically_increasing_id()).withColumn("host", F.xxhash64(F.col("host").isNull(), "host")), "text-statistics")
 
-    lines = judged.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.line", "l.words", "l.beside")
-    hosts = judged.where("family IS NOT NULL").select("host", "family").distinct().groupBy("host").agg(F.count("*").alias("families"))
+    lines = judged.select("row", "host", "copied", F.explode("lines").alias("l")).select("row", "host", "copied", "l.line", "l.words")
+    hosts = judged.where("n_words > 0").select("host", "copied").distinct().groupBy("host").agg(F.count("*").alias("texts"))
     common = (
-        lines.select("host", "line", "beside")
+        lines.select("host", "line", "copied")
         .distinct()
         .groupBy("host", "line")
         .agg(F.count("*").alias("found"))
         .where(F.col("found") > max_line_documents)
         .join(hosts, "host")
-        .where(F.col("found") * 100 > F.col("families") * max_line_percent)
+        .where(F.col("found") * 100 > F.col("texts") * max_line_percent)
         .select("host", "line")
     )
-    removed = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_common_words"))
+    removed = lines.drop("copied").join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_common_words"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT)
     left = F.col("n_words") - F.col("n_common_words")
     return (
-        judged.drop("lines", "family", "host")
+        judged.drop("lines", "copied", "host")
         .join(removed, "row", "left")
         .withColumn("n_common_words", F.coalesce("n_common_words", F.lit(0)))
         .withColumn("base_failed", base_failed)

@@ -109,6 +109,16 @@ def test_boilerplate_documents_are_rejected_and_copies_are_not(spark):
     assert {r.doc_id for r in judged if r.kept} == {r[0] for r in rows if r[0] >= 100}
 
 
+def test_a_host_with_many_boilerplate_lines_loses_its_boilerplate_documents(spark):
+    rnd = random.Random(7)
+    own = lambda n: " ".join(f"x{rnd.randrange(10**6)}" for _ in range(n))
+    notices = "\n".join(own(5) for _ in range(30))
+    rows = [(i, f"{own(10)}\n{notices}", "a") for i in range(60)] + [(100 + i, own(80), "a") for i in range(5)]
+    judged = line_frequency.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id for r in judged if r.kept} == {r[0] for r in rows if r[0] >= 100}
+    assert {r.n_common_words for r in judged if r.doc_id < 100} == {150}
+
+
 def test_targets_stop_at_twice_the_source():
     targets = mixing.source_targets({"a": 100, "b": 1000, None: 10})
     assert targets["a"] == 200 and targets[None] == 20 and sum(targets.values()) == pytest.approx(1665)
