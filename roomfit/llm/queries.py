@@ -58,7 +58,7 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many tokens each document has for a unigram tokenizer."""
+    """How many tokens each document has for a unigram tokenizer that is learned from all documents."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return unigram_counts.count_tokens(read_table(spark, tables_dir, "documents"), model)
 

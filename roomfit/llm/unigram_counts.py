@@ -2,14 +2,18 @@
 
 An Aho-Corasick automaton finds every vocabulary piece in a word; dynamic
 programming over the word's positions carries the best score and its number of
-pieces.
+pieces.  Pieces are scored by how often they occur in the documents, so any
+SentencePiece model can supply them, also one that has merge ranks for scores.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +23,59 @@ SPACE_MARK = "▁"
 #: How far an unknown character scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
 REMEMBERED_WORDS = 1_000_000
+#: Characters of different words that a task gathers before it cuts them into pieces.
+GATHERED_CHARS = 4_000_000
+#: What each piece counts besides its occurrences, so that pieces found nowhere have a score too.
+UNSEEN = 0.5
 
+#: A word with the spaces before it; no piece goes on from a word into the next space.
+_SPACED_WORD = re.compile(" *[^ ]+| +")
 
-def read_pieces(model_path: str) -> dict[str, float]:
-    """The ordinary pieces of a SentencePiece model and their scores."""
+
+def learn_pieces(documents: DataFrame, model_path: str) -> dict[str, float]:
+    """The ordinary pieces of a SentencePiece model, each with the logarithm of its share in ``documents``.
+
+    The model cuts all texts into pieces, which the tasks count.  One number
+    for each piece of the vocabulary comes back to the driver.
+    """
     from sentencepiece import SentencePieceProcessor
 
-    model = SentencePieceProcessor(model_file=model_path)
-    ordinary = (i for i in range(model.get_piece_size()) if not (model.is_unknown(i) or model.is_control(i) or model.is_byte(i) or model.is_unused(i)))
-    return {model.id_to_piece(i): model.get_score(i) for i in ordinary}
+    with open(model_path, "rb") as file:
+        content = file.read()
+    shared = documents.sparkSession.sparkContext.broadcast(content)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = SentencePieceProcessor(model_proto=shared.value)
+        found = [0] * model.get_piece_size()
+        words: Counter[str] = Counter()
+        chars = 0
+
+        def cut() -> None:
+            # A single space at the end of a text: the model cuts nothing out of an empty word.
+            found[model.piece_to_id(SPACE_MARK)] += words.pop("", 0)
+            for ids, times in zip(model.encode(list(words), num_threads=1), words.values()):
+                for i in ids:
+                    found[i] += times
+            words.clear()
+
+        for batch in batches:
+            for text in filter(None, batch.column("text").to_pylist()):
+                # The model puts a space in front of what it cuts, so each word goes without its first one.
+                here = Counter(word[1:] for word in _SPACED_WORD.findall(" " + text))
+                chars += sum(len(word) for word in here if word not in words)
+                words.update(here)
+                if chars > GATHERED_CHARS:
+                    cut()
+                    chars = 0
+        cut()
+        yield pa.record_batch([pa.array(range(len(found)), pa.int32()), pa.array(found, pa.int64())], names=["id", "found"])
+
+    counted = documents.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "id int, found long")
+    found = dict(counted.groupBy("id").agg(F.sum("found")).collect())
+    model = SentencePieceProcessor(model_proto=content)
+    ordinary = [i for i in range(model.get_piece_size()) if not (model.is_unknown(i) or model.is_control(i) or model.is_byte(i) or model.is_unused(i))]
+    counts = np.array([found.get(i, 0) for i in ordinary]) + UNSEEN
+    return dict(zip(map(model.id_to_piece, ordinary), np.log(counts / counts.sum()).tolist()))
 
 
 class TokenCounter:
@@ -83,13 +131,15 @@ class TokenCounter:
 
 
 def count_tokens(documents: DataFrame, model_path: str) -> DataFrame:
-    """Per row of (doc_id, text): doc_id and n_tokens, for the pieces and scores of the model at ``model_path``.
+    """Per row of (doc_id, text): doc_id and n_tokens, for the pieces of the model at ``model_path``.
+
+    Pieces are scored by ``learn_pieces`` over the same documents.
 
     Texts are taken as they are: every space becomes a mark and one more stands
-    in front.  Null and empty texts have no tokens.  The driver reads the
-    vocabulary (about a megabyte) and sends it to the tasks.
+    in front.  Null and empty texts have no tokens.  The driver sends the scored
+    vocabulary (about a megabyte) to the tasks.
     """
-    pieces = documents.sparkSession.sparkContext.broadcast(read_pieces(model_path))
+    pieces = documents.sparkSession.sparkContext.broadcast(learn_pieces(documents, model_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = TokenCounter(pieces.value)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -176,6 +178,22 @@ def test_unigram_counts_equal_the_tokenizer():
         assert counter.count(text) == len(tokenizer.encode("▁" + text.replace(" ", "▁")).ids)
 
 
+def test_unigram_scores_follow_the_documents(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=path)
+    texts = ["international  understanding", "an international station", " two  spaces ", "中文 text", None, ""]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = Counter(i for text in texts if text for i in model.encode(text))
+    pieces = unigram_counts.learn_pieces(documents, path)
+    unseen = min(pieces.values())
+    learned = {piece: round(0.5 * math.exp(score - unseen) - 0.5) for piece, score in pieces.items() if score > unseen}
+    assert learned == {model.id_to_piece(i): n for i, n in found.items() if not model.is_byte(i)}
+    counted = {r.doc_id: r.n_tokens for r in unigram_counts.count_tokens(documents, path).collect()}
+    assert counted[0] == len(model.encode(texts[0])) and counted[4] == counted[5] == 0
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = [(i, rng.normal(0, 1, 6).round(1).tolist()) for i in range(200)]
