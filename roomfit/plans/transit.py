@@ -1,8 +1,8 @@
 """Jobs over the transit network and the stop-count tables.
 
 Each function takes ``(spark, tables_dir)``; the tables are ``stations``,
-``station_links``, ``station_hops``, ``hop_audit`` and, for the matching-based
-report, the matching inputs.
+``station_links``, ``station_hops``, ``hop_audit``, ``match_reviews`` and, for the
+matching-based report, the matching inputs.
 """
 
 from __future__ import annotations
@@ -136,5 +136,6 @@ def hop_table_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_label_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted review label for flagged matches without one, learned from reviewed matches."""
-    return predict_review_labels(annotated_audit(spark, tables_dir))
+    """A review label for every match shown to reviewers, predicted from the other reviewed matches."""
+    reviews = [_t(spark, tables_dir, name) for name in ("match_reviews", "stations", "station_hops")]
+    return predict_review_labels(_annotated(*reviews, AUDIT_CITY))

@@ -245,3 +245,20 @@ def test_review_labels_are_learned_when_they_follow_the_match(spark):
     )
     accuracy, majority = held_out_accuracy(df)
     assert accuracy > 0.95 and accuracy > majority + 0.5
+
+
+def test_a_rows_own_label_does_not_decide_its_prediction(spark):
+    from roomfit.operators.review import predict_review_labels
+
+    schema = "review_id long, room_price double, price double, room_rent_type string, rent_type string, judge string, subs_num int, hop_status string"
+    alike = (3000.0, 2900.0, "shared", "shared")
+
+    def predicted(labels):
+        rows = [(i, *alike, label, 2, "forward") for i, label in enumerate(labels)]
+        rows.append((99, None, None, None, None, None, None, "unknown_origin"))
+        return {r.review_id: r.predicted for r in predict_review_labels(spark.createDataFrame(rows, schema)).collect()}
+
+    # Made-up labels.
+    assert predicted(["near"]) == {0: None, 99: "near"}
+    assert predicted(["near", "far", ""]) == {0: "far", 1: "near", 2: "far", 99: "far"}
+    assert predicted(["near"] * 4 + ["far"] * 4) == {**dict.fromkeys(range(4), "far"), **dict.fromkeys(range(4, 8), "near"), 99: "far"}
