@@ -1,24 +1,19 @@
-"""Review-label prediction for flagged matches.
+"""Review-label prediction for matches shown to reviewers.
 
-A multinomial naive Bayes model (Spark ML) learns the free-text review label
-from categorical facts of each reviewed match: its stop-count outcome, a
-stop-count band, the rental types and a budget band.  Training is a
-distributed count over the reviewed rows; scoring is a per-row projection.
+The free-text review label is predicted from the labels of other matches of the
+same kind: as many stops apart, with a price gap and rental types alike.  Labels
+are counted per kind in a distributed aggregation, so remarks made only once
+cost a row each, however many there are, and none is gathered on the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from roomfit.session import stored
 
-FEATURES = ("f_status", "f_hops", "f_rent", "f_dx_rent", "f_budget")
 #: How many other matches of one kind must share a label before it is predicted for that kind.
 MIN_ALIKE = 3
 
@@ -27,43 +22,6 @@ def _reviewed(col: str = "judge"):
     return F.col(col).isNotNull() & (F.col(col) != "")
 
 
-def with_features(annotated: DataFrame) -> DataFrame:
-    """Categorical features as text; missing values get their own category."""
-    hops = F.col("subs_num")
-    hop_band = (
-        F.when(hops.isNull(), "none").when(hops == 0, "0").when(hops <= 2, "1-2").when(hops <= 5, "3-5").otherwise("6+")
-    )
-    budget = F.coalesce(F.col("price"), F.col("app_price"))
-    budget_band = F.when(budget.isNull(), "none").otherwise(F.floor(budget / 1000).cast("string"))
-    return annotated.select(
-        "*",
-        F.coalesce(F.col("hop_status"), F.lit("none")).alias("f_status"),
-        hop_band.alias("f_hops"),
-        F.coalesce(F.col("rent_type"), F.lit("none")).alias("f_rent"),
-        F.coalesce(F.col("dx_rent_type"), F.lit("none")).alias("f_dx_rent"),
-        budget_band.alias("f_budget"),
-    )
-
-
-def fit_label_model(reviewed: DataFrame, smoothing: float = 1.0) -> PipelineModel:
-    """Fit the feature encoding and the classifier on reviewed rows (feature columns present)."""
-    indexers = [StringIndexer(inputCol=f, outputCol=f"{f}_i", handleInvalid="keep") for f in FEATURES]
-    encoder = OneHotEncoder(inputCols=[f"{f}_i" for f in FEATURES], outputCols=[f"{f}_v" for f in FEATURES], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{f}_v" for f in FEATURES], outputCol="features")
-    label = StringIndexer(inputCol="judge", outputCol="label", handleInvalid="keep")
-    nb = NaiveBayes(modelType="multinomial", smoothing=smoothing, featuresCol="features", labelCol="label")
-    fitted = Pipeline(stages=[*indexers, encoder, assembler, label, nb]).fit(reviewed)
-    labels = fitted.stages[-2].labels
-    to_text = IndexToString(inputCol="prediction", outputCol="predicted_judge", labels=labels)
-    return PipelineModel(stages=[*fitted.stages, to_text])
-
-
-def predict_labels(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Predicted label and its probability for each row (feature columns present)."""
-    scored = model.transform(rows.withColumn("judge", F.lit("")))
-    return scored.withColumn("confidence", F.array_max(vector_to_array("probability")))
-
-
 def _match_kinds() -> list[Column]:
     """What kind of match a row is, from the finest description to none at all; each has a bounded number of values."""
 
@@ -77,7 +35,7 @@ def _match_kinds() -> list[Column]:
     types = F.concat_ws("/", rental("room_rent_type"), rental("rent_type"))
     stops = F.least("subs_num", F.lit(40))
     return [
-        F.concat_ws("|", F.lit("stops"), types, price, F.coalesce(stops.cast("string"), "hop_status")),
+        F.concat_ws("|", F.lit("stops"), types, price, stops, "hop_status"),
         F.concat_ws("|", F.lit("band"), types, price, F.coalesce(F.floor(stops / 4).cast("string"), F.lit("none"))),
         F.concat_ws("|", F.lit("price"), types, price),
         F.lit("any"),
@@ -114,17 +72,3 @@ def predict_review_labels(annotated: DataFrame) -> DataFrame:
         least = MIN_ALIKE if k < len(kinds) - 1 else 1
         found.append(F.when(F.coalesce(behind, F.lit(False)), F.when(next_top["n"] >= least, next_top["judge"])).when(left >= least, top["judge"]))
     return rows.select("review_id", "judge", F.coalesce(*found).alias("predicted"))
-
-
-def held_out_accuracy(annotated: DataFrame, test_fraction: float = 0.2, seed: int = 11) -> tuple[float, float]:
-    """(model accuracy, majority-label accuracy) on a seeded hold-out of reviewed rows."""
-    feats = with_features(annotated).where(_reviewed())
-    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in annotated.columns]), F.lit(1000)) / 1000.0
-    train, test = feats.where(draw >= test_fraction), feats.where(draw < test_fraction)
-    model = fit_label_model(train)
-    truth = test.select("*", F.col("judge").alias("_truth"))
-    predicted = predict_labels(model, truth)
-    acc = predicted.agg(F.avg((F.col("predicted_judge") == F.col("_truth")).cast("double"))).first()[0]
-    majority = train.groupBy("judge").count().orderBy(F.desc("count"), "judge").first()[0]
-    base = test.agg(F.avg((F.col("judge") == F.lit(majority)).cast("double"))).first()[0]
-    return float(acc or 0.0), float(base or 0.0)

@@ -229,22 +229,21 @@ def test_stale_wanted_date(spark):
 
 
 def test_review_labels_are_learned_when_they_follow_the_match(spark):
-    from roomfit.operators.review import held_out_accuracy
+    from roomfit.operators.review import predict_review_labels
 
-    # Made-up reviewed matches whose label follows the lookup outcome and rental type.
+    # Made-up reviewed matches whose label follows the lookup outcome; every tenth has a remark made only once.
     statuses = ["forward", "reverse", "unknown_pair", "same"]
     label_of = {"forward": "ok", "reverse": "far away", "unknown_pair": "line closed", "same": "duplicate"}
     rows = []
     for i in range(800):
         status = statuses[i % 4]
-        rows.append((i, f"m{i}", "A", "B", status, i % 7, 3000.0 + (i % 5) * 100, None, "shared", None, label_of[status]))
-    df = spark.createDataFrame(
-        rows,
-        "room_id long, mobile string, block string, poiblock1 string, hop_status string, subs_num int, "
-        "price double, app_price double, rent_type string, dx_rent_type string, judge string",
-    )
-    accuracy, majority = held_out_accuracy(df)
-    assert accuracy > 0.95 and accuracy > majority + 0.5
+        label = f"call back, no. {i}" if i // 4 % 10 == 0 else label_of[status]
+        rows.append((i, 3000.0, 3000.0 + (i % 5) * 100, "shared", "shared", label, i % 7, status))
+    schema = "review_id long, room_price double, price double, room_rent_type string, rent_type string, judge string, subs_num int, hop_status string"
+    predicted = predict_review_labels(spark.createDataFrame(rows, schema)).collect()
+    assert len(predicted) == len(rows) and {r.predicted for r in predicted} == set(label_of.values())
+    right = [r.predicted == label_of[statuses[r.review_id % 4]] for r in predicted]
+    assert sum(right) > 0.95 * len(rows)
 
 
 def test_a_rows_own_label_does_not_decide_its_prediction(spark):
