@@ -47,7 +47,7 @@ LOAD_BITS = 17
 KEYS_PER_TASK = 2_000_000
 
 _U64 = np.uint64
-_PROFILE = "doc_id long, n_shingles long, node long, sketch binary, load binary"
+_PROFILE = "doc_id long, row long, n_shingles long, node long, sketch binary, load binary"
 
 
 def max_difference(size: int, other: int, min_percent: int) -> int:
@@ -77,7 +77,7 @@ def least_difference(a: bytes, b: bytes) -> int:
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     load, seen = np.zeros(1 << LOAD_BITS, np.int64), set()
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("sketch", pa.binary()), ("load", pa.binary())])
+    schema = pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("sketch", pa.binary()), ("load", pa.binary())])
     for batch in batches:
         sizes, nodes, sketches = [], [], []
         for s in shingle_sets(batch.column("text"), SHINGLE_WORDS):
@@ -88,8 +88,8 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 # Copies are matched by their identity and make no comparisons.
                 seen.add(nodes[-1])
                 np.add.at(load, (s >> _U64(64 - LOAD_BITS)).astype(np.int64), 1)
-        yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sketches, pa.binary()), pa.nulls(len(sizes), pa.binary())], schema=schema)
-    yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([load.tobytes()])], schema=schema)
+        yield pa.record_batch([batch.column("doc_id"), batch.column("row"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sketches, pa.binary()), pa.nulls(len(sizes), pa.binary())], schema=schema)
+    yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([load.tobytes()])], schema=schema)
 
 
 def _sum_loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,9 +271,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, min_perce
         .mapInArrow(_sketches_allow(min_percent), "a long, b long")
     )
     near = stored(near, "near-pairs")
-    wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sets.select("node", "doc_id", "n_shingles"), "node")
-    # A doc_id may be held by several rows; the text must give the set that is looked for.
-    texts = documents.join(wanted.select("doc_id", "node"), "doc_id").select("node", "text")
+    wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sets.select("node", "row"), "node")
+    # Rows may share a hash; the text must give the set that is looked for.
+    texts = documents.join(wanted, "row").select("node", "text")
     texts = stored(texts.mapInArrow(_texts_of_node, "node long, text string").dropDuplicates(["node"]), "near-texts")
     return (
         near.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
@@ -390,11 +390,13 @@ def near_duplicate_groups(documents: DataFrame, min_percent: int = MIN_PERCENT)
     ``n_shingles`` and ``component_id``, the smallest doc_id that links lead
     to.  A-Z count as lower case; a text of fewer than five words is one
     shingle.  Null texts and texts without words have none and stay alone.
-    Rows that repeat a doc_id are texts of their own.  Extra columns are not
+    Rows that repeat a doc_id or have none are texts of their own.  Extra columns are not
     read, and an empty table gives an empty table.
     """
     spark = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    # Tells rows apart also where they have no doc_id.
+    documents = documents.withColumn("row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
     profiles = stored(documents.mapInArrow(_profiles, _PROFILE), "shingle-profiles")
     loads = profiles.where("load IS NOT NULL").select("load").repartition(8).mapInArrow(_sum_loads, "load binary").collect()
     load = sum((np.frombuffer(row.load, np.int64) for row in loads), np.zeros(1 << LOAD_BITS, np.int64))
@@ -409,7 +411,7 @@ def near_duplicate_groups(documents: DataFrame, min_percent: int = MIN_PERCENT)
         .applyInPandas(_shared_subsets, "leader long, fellows array<long>")
     )
     shared = stored(shared, "shared-subsets")
-    sets = stored(profiles.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "shingle-sets")
+    sets = stored(profiles.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "shingle-sets")
 
     led = shared.select(F.col("leader").alias("x"), F.explode("fellows").alias("y")).select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
     links = stored(_verified(led, sets, documents, min_percent), "links")

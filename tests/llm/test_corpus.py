@@ -76,6 +76,13 @@ def test_groups_of_edited_copies_and_of_texts_around_one_passage_equal_brute_for
     _assert_groups_equal_brute_force(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
 
 
+def test_a_text_without_an_id_links_its_near_duplicates(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(words[15:])), (None, " ".join(words)), (2, " ".join(words[:-15]))]
+    found = jaccard_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.component_id for r in found] == [1, 1, 1]
+
+
 def test_sketches_never_exceed_the_true_difference():
     rng = np.random.default_rng(1)
     for size, other in ((5, 7), (60, 60), (60, 75), (900, 1100)):
