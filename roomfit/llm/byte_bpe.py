@@ -259,6 +259,7 @@ def token_digests(documents: DataFrame, ranks_path: str) -> DataFrame:
 
 
 def tokenized(documents: DataFrame, ranks_path: str) -> DataFrame:
-    """The texts as training input: doc_id, source, n_tokens and ids of each row of (doc_id, text, source)."""
+    """The texts as training input: doc_id, source, n_tokens and ids of each row of (doc_id, text, source), and the SHA-256 of the bytes decoded from the ids."""
     rows = documents.select("doc_id", "source", F.col("text").cast("string").alias("text"))
-    return encode_texts(rows, ranks_path).select("doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    coded = decode_ids(encode_texts(rows, ranks_path).drop("text"), ranks_path)
+    return coded.select("doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -164,6 +164,12 @@ def test_byte_tokens_decode_to_the_text(documents):
         assert np.frombuffer(row.ids, np.uint32).tolist() == reference.encode_ordinary(row.text or "")
 
 
+def test_training_input_carries_a_digest_of_the_decoded_text(documents):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    found = sorted(r.decoded_sha256 for r in byte_bpe.tokenized(documents, path).collect())
+    assert found == sorted(hashlib.sha256((r.text or "").encode()).hexdigest() for r in documents.collect())
+
+
 def test_edited_pieces_are_encoded_like_new_ones():
     vocabulary = byte_bpe.Vocabulary(byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
     rnd, piece = random.Random(3), byte_bpe.PrefixEncoding(vocabulary, b"unbelievable" * 30)
