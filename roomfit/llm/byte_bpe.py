@@ -188,6 +188,10 @@ class TextEncoder:
             self._known[word] = self._encode(" " + word)
         return [b"".join([self._encode(w[0]), *map(self._known.__getitem__, w[1:])]) if w else self._encode(text) for w, text in zip(words, texts)]
 
+    def forget(self) -> None:
+        """Free what was remembered, so that a process keeps only the vocabulary between tasks."""
+        self._known, self.vocabulary.known = {}, {}
+
 
 _encoders: dict[str, TextEncoder] = {}
 
@@ -200,50 +204,65 @@ def _encoder(name: str, ranks) -> TextEncoder:
     return _encoders[name]
 
 
-def _encode(name: str, ranks):
+def _decoded(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, memoryview(ids).cast("I")))
+
+
+def _encode(name: str, ranks, decode: bool):
+    """Encodes the texts slice by slice; decodes the ids in the same process if asked to."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(name, ranks)
-        for batch in batches:
-            ids: list[bytes] = []
-            for part in text_slices(batch.column("text"), SLICE_BYTES):
-                ids += encoder.encode(batch.column("text").slice(part.first_row, len(part.offsets) - 1).fill_null("").to_pylist())
-            yield pa.record_batch([*batch.columns, pa.array(ids, pa.binary())], names=[*batch.schema.names, "ids"])
+        tokens = encoder.vocabulary.tokens
+        try:
+            for batch in batches:
+                for part in text_slices(batch.column("text"), SLICE_BYTES):
+                    rows = batch.slice(part.first_row, len(part.offsets) - 1)
+                    ids = encoder.encode(rows.column("text").fill_null("").to_pylist())
+                    added = {"ids": pa.array(ids, pa.binary())}
+                    if decode:
+                        added["decoded"] = pa.array((_decoded(x, tokens) for x in ids), pa.binary())
+                    yield pa.record_batch([*rows.columns, *added.values()], names=[*batch.schema.names, *added])
+        finally:
+            encoder.forget()
 
     return run
 
 
-def _decode(name: str, ranks):
+def _decode(ranks):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _encoder(name, ranks).vocabulary.tokens
+        tokens = {rank: token for token, rank in ranks.value.items()}
         for batch in batches:
-            decoded = (b"".join(map(tokens.__getitem__, memoryview(ids.as_py()).cast("I"))) for ids in batch.column("ids"))
-            yield pa.record_batch([*batch.columns, pa.array(decoded, pa.binary())], names=[*batch.schema.names, "decoded"])
+            decoded = pa.array((_decoded(ids.as_py(), tokens) for ids in batch.column("ids")), pa.binary())
+            yield pa.record_batch([*batch.columns, decoded], names=[*batch.schema.names, "decoded"])
 
     return run
 
 
-def _with_column(frame: DataFrame, work, column: str) -> DataFrame:
-    rest = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in frame.schema.fields)
-    return frame.mapInArrow(work, f"{rest}, {column} binary")
+def _with_columns(frame: DataFrame, work, *columns: str) -> DataFrame:
+    kinds = [*(f"`{f.name}` {f.dataType.simpleString()}" for f in frame.schema.fields), *(f"{c} binary" for c in columns)]
+    return frame.mapInArrow(work, ", ".join(kinds))
 
 
-def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
+def encode_texts(documents: DataFrame, ranks_path: str, decode: bool = False) -> DataFrame:
     """Add ``ids``, the tokens of the whole ``text`` as little-endian unsigned 32-bit integers.
 
-    A null text is encoded like an empty one, to no tokens.  There are no
-    special tokens.  A column ids is replaced.  The rank table (under 2 MB) is
-    read by the driver and sent to each executor.
+    With ``decode``, also add ``decoded``, the bytes that the ids stand for.  A
+    null text is encoded like an empty one, to no tokens.  There are no special
+    tokens.  Columns of these names are replaced; an empty table stays empty.
+    The rank table (under 2 MB) is read by the driver and sent to each executor.
     """
     ranks = read_ranks(ranks_path)
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
-    return _with_column(documents.drop("ids"), _encode(_table_name(ranks), shared), "ids")
+    added = ["ids", "decoded"] if decode else ["ids"]
+    return _with_columns(documents.drop(*added), _encode(_table_name(ranks), shared, decode), *added)
 
 
 def decode_ids(frame: DataFrame, ranks_path: str) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for, replacing a column of this name."""
     ranks = read_ranks(ranks_path)
     shared = frame.sparkSession.sparkContext.broadcast(ranks)
-    return _with_column(frame.drop("decoded"), _decode(_table_name(ranks), shared), "decoded")
+    return _with_columns(frame.drop("decoded"), _decode(shared), "decoded")
 
 
 def _table_name(ranks: dict[bytes, int]) -> str:
@@ -252,7 +271,7 @@ def _table_name(ranks: dict[bytes, int]) -> str:
 
 def token_digests(documents: DataFrame, ranks_path: str) -> DataFrame:
     """Per document: doc_id, n_tokens, and the SHA-256 of its ids and of the bytes decoded from them."""
-    coded = decode_ids(encode_texts(documents.select("doc_id", F.col("text").cast("string").alias("text")), ranks_path).drop("text"), ranks_path)
+    coded = encode_texts(documents.select("doc_id", F.col("text").cast("string").alias("text")), ranks_path, decode=True)
     return coded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
@@ -261,5 +280,5 @@ def token_digests(documents: DataFrame, ranks_path: str) -> DataFrame:
 def tokenized(documents: DataFrame, ranks_path: str) -> DataFrame:
     """The texts as training input: doc_id, source, n_tokens and ids of each row of (doc_id, text, source), and the SHA-256 of the bytes decoded from the ids."""
     rows = documents.select("doc_id", "source", F.col("text").cast("string").alias("text"))
-    coded = decode_ids(encode_texts(rows, ranks_path).drop("text"), ranks_path)
+    coded = encode_texts(rows, ranks_path, decode=True)
     return coded.select("doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomfit.llm import byte_bpe, jaccard_join, line_dedup, line_frequency, mixing, page_language, toxicity, unigram_counts, url_filter, vector_search
+from roomfit.llm import byte_bpe, fill_in_middle, jaccard_join, line_dedup, line_frequency, mixing, packing, page_language, toxicity, unigram_counts, url_filter, vector_search
 from roomfit.sources.tables import read_table
 
 
@@ -66,3 +66,13 @@ def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the URL rules allow each page."""
     return url_filter.judge_urls(read_table(spark, tables_dir, "pages"))
+
+
+def middle_filling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document is cut into a fill-in-the-middle example, and digests of that and of the restored text."""
+    return fill_in_middle.example_digests(read_table(spark, tables_dir, "documents"))
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which tokens of each document lie in which training sequence."""
+    return packing.piece_digests(read_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -37,19 +37,10 @@ _FOLDED = _CASED.copy()
 _FOLDED[ord("A") : ord("Z") + 1] = _CASED[ord("a") : ord("z") + 1]
 
 
-class _Powers:
-    """Powers of the hash base and of its inverse, grown to the longest text slice seen."""
-
-    up = np.ones(1, _U64)
-    down = np.ones(1, _U64)
-
-    @classmethod
-    def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            size = 1 << n.bit_length()
-            cls.up = np.cumprod(np.concatenate([[_U64(1)], np.full(size - 1, _BASE, _U64)]))
-            cls.down = np.cumprod(np.concatenate([[_U64(1)], np.full(size - 1, _BASE_INVERSE, _U64)]))
-        return cls.up, cls.down
+#: Bytes that are hashed at a time, and the powers of the hash base and of its inverse for them.
+HASHED_BYTES = 1 << 18
+_UP = np.cumprod(np.append(_U64(1), np.full(HASHED_BYTES, _BASE, _U64)))
+_DOWN = np.cumprod(np.append(_U64(1), np.full(HASHED_BYTES, _BASE_INVERSE, _U64)))
 
 
 class TextSlice(NamedTuple):
@@ -89,13 +80,30 @@ def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool) -> np.ndarray:
-    """A 64-bit hash of each byte span; ``fold_case`` takes A-Z as a-z."""
-    if not len(starts):
-        return np.zeros(0, _U64)
-    up, down = _Powers.upto(len(data) + 1)
-    sums = np.zeros(len(data) + 1, _U64)
-    np.cumsum((_FOLDED if fold_case else _CASED)[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(_U64))
+    """A 64-bit hash of each byte span, in order and without overlaps; ``fold_case`` takes A-Z as a-z.
+
+    Works through the data in windows, so that long texts need no large tables.
+    """
+    codes = _FOLDED if fold_case else _CASED
+    sums = np.zeros(len(starts), _U64)
+    row = 0
+    while row < len(starts):
+        low = int(starts[row])
+        upto = int(np.searchsorted(ends, low + HASHED_BYTES, "right"))
+        if upto > row:
+            part = data[low : int(ends[upto - 1])]
+            running = np.append(_U64(0), np.cumsum(codes[part] * _UP[: len(part)]))
+            first, last = starts[row:upto] - low, ends[row:upto] - low
+            sums[row:upto] = (running[last] - running[first]) * _DOWN[first]
+            row = upto
+            continue
+        total = 0
+        for at in range(low, int(ends[row]), HASHED_BYTES):
+            part = data[at : min(at + HASHED_BYTES, int(ends[row]))]
+            total += int((codes[part] * _UP[: len(part)]).sum()) * pow(_BASE, at - low, 1 << 64)
+        sums[row] = total % (1 << 64)
+        row += 1
+    return mix(sums + (ends - starts).astype(_U64))
 
 
 def word_hashes(part: TextSlice, fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
