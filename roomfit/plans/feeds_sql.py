@@ -51,3 +51,34 @@ def _profile() -> str:
 FEED_TYPE_VIOLATIONS_SQL = _violations()
 
 FEED_NULL_PROFILE_SQL = _profile()
+
+
+def _newest(value: str, present: str) -> str:
+    return f"(list({value} ORDER BY day DESC NULLS LAST, feed, {value}) FILTER ({present}))[1]"
+
+
+def _feed_rows(feed: str, name: str, sale: str, lease: str) -> str:
+    return f"""SELECT '{feed}' AS feed, dk_id, dt, {name} AS name, city, district, {sale} AS sale_price, {lease} AS lease_price FROM community_feed_{feed}"""
+
+
+def _amount(column: str, feed: str) -> str:
+    return _newest(f"TRY_CAST({column} AS DOUBLE)", f"feed = '{feed}' AND regexp_matches({column}, '{DECIMAL_TEXT}')")
+
+
+COMMUNITY_MASTER_SQL = f"""
+WITH feeds AS (
+    {_feed_rows("a", "community_name", "sale_price", "NULL")}
+    UNION ALL {_feed_rows("b", "name", "sale_price", "NULL")}
+    UNION ALL {_feed_rows("c", "name", '"salePrice"', '"leasePrice"')}
+),
+communities AS (
+    SELECT * REPLACE (TRY_CAST(dk_id AS BIGINT) AS dk_id),
+        CASE WHEN regexp_matches(dt, '{DATE_TEXT}') THEN CAST(TRY_STRPTIME(dt, '%Y-%m-%d') AS DATE) END AS day
+    FROM feeds WHERE regexp_matches(dk_id, '{INTEGER_TEXT}') AND TRY_CAST(dk_id AS BIGINT) IS NOT NULL
+)
+SELECT dk_id, CAST(count(DISTINCT feed) AS INTEGER) AS feeds,
+    {_newest("name", "name <> ''")} AS name, {_newest("city", "city <> ''")} AS city, {_newest("district", "district <> ''")} AS district,
+    {_amount("sale_price", "a")} AS sale_price_a, {_amount("sale_price", "b")} AS sale_price_b,
+    {_amount("sale_price", "c")} AS sale_price_c, {_amount("lease_price", "c")} AS lease_price
+FROM communities GROUP BY dk_id
+"""

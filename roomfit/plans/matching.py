@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roomfit.config import DEFAULT_MATCH_CONFIG, MatchConfig
 from roomfit.operators import matching as m
+from roomfit.operators.exclusive import exclusive_matches as _exclusive_matches
 from roomfit.operators.renters import duplicate_mobiles as _duplicate_mobiles
 from roomfit.operators.renters import effective_users as _effective_users
 from roomfit.operators.rooms import approx_price_quantiles, available_rooms as _available_rooms
@@ -22,7 +23,7 @@ from roomfit.operators.rooms import snapshot_changes as _snapshot_changes
 from roomfit.operators.rooms import snapshot_quality as _snapshot_quality
 from roomfit.operators.transit import line_neighbors as _line_neighbors
 from roomfit.session import checkpointed, stored
-from roomfit.sources.tables import read_table, replace_partition
+from roomfit.sources.tables import read_table, replace_partition, sql_over_views
 
 
 @dataclass
@@ -368,3 +369,42 @@ def renter_demand_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("renters", F.lit(0)).cast("bigint").alias("renters"),
         F.coalesce("rooms", F.lit(0)).cast("bigint").alias("rooms"),
     )
+
+
+def exclusive_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewing plan: each room with at most one renter and each renter with at most one room, best scores first.
+
+    All eligible pairs take part; the caps of the match lists don't apply.
+    """
+    return _exclusive_matches(MatchingStages(spark, tables_dir).scored())
+
+
+def match_list_changes(spark: SparkSession, tables_dir: str, old_run: str = "2024-01-31 08:00:00", new_run: str = DEFAULT_MATCH_CONFIG.run_ts) -> DataFrame:
+    """Renters new on a room's list since an earlier run, and renters gone from it.
+
+    Both runs use the same stations, renters and statuses, each with the room
+    snapshot of the day before it.  A pair on both lists gives no row, even if
+    its score or rank differs.
+    """
+    runs = [MatchingStages(spark, tables_dir, DEFAULT_MATCH_CONFIG.with_(run_ts=run)).room_top() for run in (old_run, new_run)]
+    pairs = [run.select("room_id", "mobile", "score", F.lit(change).alias("change")) for run, change in zip(runs, ("removed", "added"))]
+    # A pair occurs once in each run, so whatever occurs once in both together has changed.
+    found = pairs[0].unionByName(pairs[1]).groupBy("room_id", "mobile")
+    counted = found.agg(F.count(F.lit(1)).alias("runs"), F.first("change").alias("change"), F.first("score").alias("score"))
+    return counted.where(F.col("runs") == 1).select("room_id", "mobile", "change", "score")
+
+
+ROOM_STATUS_REPORT = """
+SELECT r.city_name, r.suite_status, count(*) AS pairs, count(DISTINCT p.mobile) AS renters
+FROM pairs p JOIN rooms r ON p.room_id = r.room_id GROUP BY r.city_name, r.suite_status
+"""
+
+
+def sql_report(spark: SparkSession, tables_dir: str, sql: str = ROOM_STATUS_REPORT) -> DataFrame:
+    """Run an analyst's SQL over the day's listed ``pairs`` and the vacant ``rooms``, one row a room.
+
+    The default counts the listed pairs by the status of the room's flat.
+    """
+    st = MatchingStages(spark, tables_dir)
+    pairs = st.room_top().select("room_id", "mobile", "score", "rank_in_room")
+    return sql_over_views(spark, sql, pairs=pairs, rooms=st.rooms().dropDuplicates(["room_id"]))

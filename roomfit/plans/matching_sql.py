@@ -261,3 +261,19 @@ SELECT coalesce(d.city, s.city) AS city, coalesce(d.line, s.line) AS line,
     coalesce(d.renters, 0) AS renters, coalesce(s.rooms, 0) AS rooms
 FROM demand d FULL OUTER JOIN supply s ON d.city = s.city AND d.line = s.line
 """
+
+_LISTED = "SELECT room_id, mobile, score FROM room_top"
+
+MATCH_LIST_CHANGES_SQL = f"""
+SELECT coalesce(n.room_id, o.room_id) AS room_id, coalesce(n.mobile, o.mobile) AS mobile,
+    CASE WHEN o.room_id IS NULL THEN 'added' ELSE 'removed' END AS change, coalesce(n.score, o.score) AS score
+FROM ({MATCHING_CTES.replace("DATE '2024-01-31'", "DATE '2024-01-30'")} {_LISTED}) o
+FULL OUTER JOIN ({MATCHING_CTES} {_LISTED}) n ON o.room_id = n.room_id AND o.mobile = n.mobile
+WHERE o.room_id IS NULL OR n.room_id IS NULL
+"""
+
+ROOM_STATUS_REPORT_SQL = MATCHING_CTES + """
+SELECT r.city_name, r.suite_status, count(*) AS pairs, count(DISTINCT p.mobile) AS renters
+FROM room_top p JOIN (SELECT DISTINCT room_id, city_name, suite_status FROM available_rooms) r ON p.room_id = r.room_id
+GROUP BY r.city_name, r.suite_status
+"""

@@ -14,7 +14,7 @@ from roomfit.operators import graph, hops, transit
 from roomfit.operators.review import predict_review_labels
 from roomfit.plans.matching import MatchingStages
 from roomfit.session import scratch_path, stored
-from roomfit.sources.csv_files import read_csv_inferred, read_csv_named, write_csv_null_token
+from roomfit.sources.csv_files import read_csv_named, read_csv_typed, write_csv_null_token
 from roomfit.sources.tables import read_table, sql_over_views
 
 AUDIT_CITY = "Anhelin"
@@ -79,21 +79,27 @@ def hop_annotation(spark: SparkSession, tables_dir: str, out_path: str | None =
     return _published(annotated_audit(spark, tables_dir), out_path)
 
 
-def annotate_match_file(
-    stations: DataFrame, matches_path: str, hops_path: str, out_path: str | None = None, city: str = AUDIT_CITY
-) -> DataFrame:
-    """Annotate a CSV file of one city's flagged matches with stop counts, and publish it as CSV.
+# Types of the columns of a file of flagged matches; the others are text.
+MATCH_FILE_TYPES = dict.fromkeys(("room_id", "block_id"), "bigint") | dict.fromkeys(("score", "score1", "score2", "subs_num"), "int")
+MATCH_FILE_TYPES |= dict.fromkeys(("plan_months", "app_price", "dx_price", "price"), "double")
+STATION_FILE_COLUMNS = "id bigint, city string, name string, lng_lat string, lines string, construction_status string, status int, created_at string, updated_at string"
+HOP_FILE_COLUMNS = "sub1 bigint, sub2 bigint, nums int"
 
-    The matches have a header and ``NA`` for missing values; mobiles are
-    returned as text.  The stop counts have no header: origin id, target id,
-    number of stops.
+
+def hop_annotation_from_csv(spark: SparkSession, matches_path: str, stations_path: str, hops_path: str, out_path: str, city: str = AUDIT_CITY) -> DataFrame:
+    """Annotate a CSV file of one city's flagged matches with stop counts, write it as CSV, and return what was written.
+
+    Matches and stations have a header line, the stop counts (origin id, target
+    id, number of stops) have none.  ``NA`` and empty fields are missing in all
+    files.  Text comes through unchanged: mobiles keep their leading zeros, and
+    labels their spaces, quotes and line breaks.
     """
-    spark = stations.sparkSession
-    matches = read_csv_inferred(spark, matches_path)
-    matches = matches.withColumn("mobile", F.col("mobile").cast("string"))
-    hop_counts = read_csv_named(spark, hops_path, "sub1 bigint, sub2 bigint, nums int")
+    matches = read_csv_typed(spark, matches_path, MATCH_FILE_TYPES)
+    stations = read_csv_named(spark, stations_path, STATION_FILE_COLUMNS, skip_header=True)
+    hop_counts = read_csv_named(spark, hops_path, HOP_FILE_COLUMNS)
     in_city = transit.stations_in_city(stations, city).withColumn("city", F.lit(city))
-    return _published(_annotated(matches, in_city, hop_counts, city), out_path)
+    write_csv_null_token(_annotated(matches, in_city, hop_counts, city), out_path)
+    return read_csv_typed(spark, out_path, MATCH_FILE_TYPES)
 
 
 def hop_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -17,24 +20,39 @@ def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _exact_reader(spark: SparkSession, null: str) -> DataFrameReader:
+    """Reads text as it was: outer spaces, doubled quotes and quoted line breaks; ``null`` and empty fields are missing.
+
+    A file whose fields may hold line breaks can't be cut, so one task reads
+    each file; write large tables as many files.
+    """
+    options = {"multiLine": True, "quote": '"', "escape": '"', "nullValue": null, "emptyValue": null}
+    return spark.read.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **options)
+
+
 def read_csv_inferred(spark: SparkSession, path: str, null: str = "NA") -> DataFrame:
     """Header names and inferred types; ``null`` and empty fields are missing.
 
-    Inference needs an extra pass over the data; prefer a declared schema for
-    large inputs.
+    Inference needs an extra pass over the data, and takes text of digits for
+    numbers; prefer ``read_csv_typed`` where the types are known.
     """
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", True)
-        .option("nullValue", null)
-        .option("escape", '"')
-        .csv(path)
-    )
+    return _exact_reader(spark, null).option("header", True).option("inferSchema", True).csv(path)
+
+
+def read_csv_typed(spark: SparkSession, path: str, types: Mapping[str, str], null: str = "NA") -> DataFrame:
+    """Header names, with the types that ``types`` declares by column name; other columns stay text.
+
+    Nothing is guessed from the values, so text of digits keeps its leading
+    zeros.  A value that its type can't hold is missing.
+    """
+    rows = _exact_reader(spark, null).option("header", True).csv(path)
+    columns = [F.col(f"`{c}`") for c in rows.columns]
+    return rows.select(*[c.try_cast(types[n]).alias(n) if n in types else c for n, c in zip(rows.columns, columns)])
 
 
-def read_csv_named(spark: SparkSession, path: str, schema: StructType | str, skip_header: bool = False) -> DataFrame:
+def read_csv_named(spark: SparkSession, path: str, schema: StructType | str, skip_header: bool = False, null: str = "NA") -> DataFrame:
     """Columns named and typed by a supplied schema, bound by position."""
-    return spark.read.schema(schema).option("header", skip_header).csv(path)
+    return _exact_reader(spark, null).schema(schema).option("header", skip_header).csv(path)
 
 
 def _writer(df: DataFrame) -> DataFrameWriter:

@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from roomfit.plans.transit import annotate_match_file
+from roomfit.plans.transit import hop_annotation_from_csv
 from roomfit.sources import csv_files, feeds, jdbc, tables
 
 
@@ -158,16 +158,30 @@ def test_hop_annotation_is_published_as_csv_with_na(spark, sf001):
     assert back.where(F.col("subs_num") == "NA").count() == missing > 0
 
 
-def test_match_file_is_annotated_from_csv_and_published_as_csv(spark):
+def test_matches_are_annotated_from_files_without_loss(spark):
     folder, out = _tmp(), os.path.join(_tmp(), "out")
-    # Made-up matches and stop counts; one wanted place is missing, one station lies in another city.
-    with open(os.path.join(folder, "matches.csv"), "w", encoding="utf-8") as fh:
-        fh.write("room_id,mobile,block,poiblock1,app_poiblock1\n1,139,North,South,NA\n2,138,South,NA,North\n3,137,North,Far,NA\n")
-    with open(os.path.join(folder, "hops.csv"), "w", encoding="utf-8") as fh:
-        fh.write("1,2,5\n")
-    stations = spark.createDataFrame([(1, "X", "North", "0,0"), (2, "X", "South", "0,0"), (3, "Y", "Far", "0,0")], "id long, city string, name string, lng_lat string")
-    paths = [os.path.join(folder, name) for name in ("matches.csv", "hops.csv")]
-    got = annotate_match_file(stations, *paths, out, "X").orderBy("room_id").collect()
-    assert [(r.mobile, r.subs_num, r.hop_status) for r in got] == [("139", 5, "forward"), ("138", 5, "reverse"), ("137", None, "unknown_station")]
-    published = csv_files.read_csv_strings(spark, out).orderBy("room_id").collect()
-    assert [r.subs_num for r in published] == ["5", "5", "NA"]
+    paths = [os.path.join(folder, name) for name in ("matches.csv", "stations.csv", "hops.csv")]
+    # Made-up matches, stations and stop counts: names of digits, spaces, quotes, commas and line breaks; one station lies in another city.
+    texts = ["007", " outer spaces ", 'a "quoted", word', "two\nlines\r\nand a third\rfourth", "中文", "\\ back\\slash\\", "'", "#1"]
+    quoted = ['"' + t.replace('"', '""') + '"' for t in texts]
+    files = [
+        "room_id,mobile,block,poiblock1,app_poiblock1,plan_months,judge\n" + "".join(f"{i},0{i}38,007,{q},NA,2.00E+03,{q}\n" for i, q in enumerate(quoted)) + '9,NA,"",Far,,,""\n',
+        "a,b,c,d,e,f,g,h,i\n" + "".join(f"{i},X,{q},NA,,open,1,NA,NA\n" for i, q in enumerate(quoted)) + "50,Y,Far,NA,,open,1,NA,NA\n",
+        "".join(f"0,{i},{i + 3}\n" for i in range(1, 7)),
+    ]
+    for path, text in zip(paths, files):
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    rows = hop_annotation_from_csv(spark, *paths, out, "X").orderBy("room_id").collect()
+    assert [(r.mobile, r.poiblock1, r.judge, r.plan_months) for r in rows[:-1]] == [(f"0{i}38", t, t, 2000.0) for i, t in enumerate(texts)]
+    assert [(r.subs_num, r.hop_status) for r in rows] == [(0, "same"), *[(i + 3, "forward") for i in range(1, 7)], (None, "unknown_pair"), (None, "unknown_origin")]
+    assert (rows[-1].mobile, rows[-1].block, rows[-1].judge) == (None, None, None)
+    raw = "".join(open(p, encoding="utf-8", newline="").read() for p in sorted(glob.glob(f"{out}/part-*")))
+    assert raw.startswith("room_id,mobile,block,") and "NA,NA,Far,NA,NA,NA,NA,unknown_origin" in raw
+
+
+def test_inferred_columns_keep_quoted_line_breaks(spark):
+    folder = _tmp()
+    with open(os.path.join(folder, "notes.csv"), "w", encoding="utf-8") as fh:
+        fh.write('id,note\n1,"first\nsecond"\n2,NA\n')
+    assert [tuple(r) for r in csv_files.read_csv_inferred(spark, folder).orderBy("id").collect()] == [(1, "first\nsecond"), (2, None)]

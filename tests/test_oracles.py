@@ -33,6 +33,8 @@ CASES = {
     "snapshot_changes": (matching.snapshot_changes, matching_sql.SNAPSHOT_CHANGES_SQL),
     "snapshot_quality": (matching.snapshot_quality, matching_sql.SNAPSHOT_QUALITY_SQL),
     "renter_demand_by_line": (matching.renter_demand_by_line, matching_sql.RENTER_DEMAND_BY_LINE_SQL),
+    "match_list_changes": (matching.match_list_changes, matching_sql.MATCH_LIST_CHANGES_SQL),
+    "sql_report": (matching.sql_report, matching_sql.ROOM_STATUS_REPORT_SQL),
     "change_intervals": (history.change_intervals, history_sql.CHANGE_INTERVALS_SQL),
     "change_intervals_adjacent": (history.change_intervals_adjacent, history_sql.CHANGE_INTERVALS_ADJACENT_SQL),
     "private_id_as_of": (history.private_id_as_of, history_sql.PRIVATE_ID_AS_OF_SQL),
@@ -56,6 +58,7 @@ CASES = {
     "network_components": (transit.network_components, transit_sql.NETWORK_COMPONENTS_SQL),
     "hop_table_disagreements": (transit.hop_table_disagreements, transit_sql.HOP_TABLE_DISAGREEMENTS_SQL),
     "feed_type_violations": (feeds.feed_type_violations, feeds_sql.FEED_TYPE_VIOLATIONS_SQL),
+    "community_master": (feeds.community_master, feeds_sql.COMMUNITY_MASTER_SQL),
     "feed_null_profile": (feeds.feed_null_profile, feeds_sql.FEED_NULL_PROFILE_SQL),
 }
 
