@@ -67,18 +67,25 @@ def json_change(diff: Column | str, field: str) -> tuple[Column, Column]:
     return F.get_json_object(entry, "$.old"), F.get_json_object(entry, "$.new")
 
 
-def is_json_object(c: Column | str) -> Column:
-    """True for text that is one JSON object and nothing else, False otherwise (NULL included).
+def json_fields(c: Column | str) -> Column:
+    """The top-level keys of text that is one JSON object and nothing else, as often as they occur; else NULL.
 
-    Spark's JSON functions read leniently and stop after the first value.  So
-    the text must also parse strictly, and must still be one value inside a
-    list and inside another object.
+    Spark's JSON functions stop after the first value, so what follows it would
+    go unseen.  Here the text stands inside a list and inside an object, and
+    only one complete object fits both places.  One strict parse tells all.
     """
     c = col_of(c)
-    strict = F.try_parse_json(c).isNotNull() & F.json_object_keys(c).isNotNull()
-    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
-    closed = F.get_json_object(F.concat(F.lit('{"v":'), c, F.lit(',"z":0}')), "$.z") == "0"
-    return F.coalesce(strict & alone & closed, F.lit(False))
+    text = F.concat(F.lit('{"listed":['), c, F.lit('],"inside":{"it":'), c, F.lit('},"end":0}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.array(F.from_json(text, "listed array<map<string,string>>, end int", strict))
+    # As an element of an array the parsed value has a name, so it is not parsed anew for each use.
+    keys = F.transform(parsed, lambda p: F.when((F.size(p["listed"]) == 1) & (p["end"] == 0), F.map_keys(F.get(p["listed"], F.lit(0)))))
+    return F.get(keys, F.lit(0))
+
+
+def is_json_object(c: Column | str) -> Column:
+    """True for text that is one JSON object and nothing else, False otherwise (NULL included)."""
+    return json_fields(c).isNotNull()
 
 
 def is_integer_text(c: Column | str, type_name: str = "bigint") -> Column:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomfit.functions.text import is_json_object, json_change, json_entry
+from roomfit.functions.text import is_json_object, json_change, json_entry, json_fields
 from roomfit.operators.windows import id_chunk, max_before_in_group, next_in_group, rank_in_group
 from roomfit.sources.tables import read_change_log
 
@@ -33,7 +33,7 @@ def field_edits(log: DataFrame, field: str, since: str | None = None, entity: st
     elif entity is not None:
         rows = log.where(F.col("table_name") == F.lit(entity))
     old, new = json_change("diff", field)
-    return rows.where(is_json_object("diff") & json_entry("diff", field).isNotNull()).select(
+    return rows.where(json_entry("diff", field).isNotNull() & is_json_object("diff")).select(
         "id", "data_id", "p_day", old.alias("old"), new.alias("new")
     )
 
@@ -128,8 +128,8 @@ def interval_summary(intervals: DataFrame) -> DataFrame:
 
 
 def field_counts(log: DataFrame) -> DataFrame:
-    """Daily edits per top-level diff field; unreadable diffs count under NULL."""
-    fields = F.when(is_json_object("diff"), F.array_distinct(F.json_object_keys("diff"))).otherwise(F.array(F.lit(None).cast("string")))
+    """Daily edits per top-level diff field, a field named twice counted once; unreadable diffs count under NULL."""
+    fields = F.coalesce(F.array_distinct(json_fields("diff")), F.array(F.lit(None).cast("string")))
     return (
         log.select("p_day", F.explode(fields).alias("field"))
         .groupBy("p_day", "field")
@@ -151,7 +151,7 @@ def dedupe_log(log: DataFrame) -> DataFrame:
 def price_change_events(log: DataFrame, entity: str = "rooms") -> DataFrame:
     """Price edits of one source table as old and new decimal amounts, one per log id."""
     old, new = json_change("diff", "price")
-    rows = log.where((F.col("table_name") == entity) & is_json_object("diff") & json_entry("diff", "price").isNotNull())
+    rows = log.where((F.col("table_name") == entity) & json_entry("diff", "price").isNotNull() & is_json_object("diff"))
     return dedupe_log(rows).select(
         "id",
         "data_id",

@@ -59,7 +59,7 @@ def interval_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def change_log_field_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily edits per changed field across the whole log."""
-    return h.field_counts(_log(spark, tables_dir))
+    return h.field_counts(spread_input(_log(spark, tables_dir).select("p_day", "diff")))
 
 
 QUARANTINE_TABLE = "room_history_quarantine"

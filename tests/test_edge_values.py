@@ -78,3 +78,11 @@ def test_earlier_match_lists_do_not_change(spark, sf001, odd_dir, tmp_path):
     second = run_matching_day(spark, odd_dir, "stable_matches")
     assert sorted(map(str, first.collect())) == before != sorted(map(str, second.collect()))
     assert spark.table("stable_matches").where(F.col("run_date") == DEFAULT_MATCH_CONFIG.run_date).count() == second.count()
+
+
+def test_a_field_named_twice_counts_once(spark):
+    twice = '{"price": {"old": "1", "new": "2"}, "price": {"old": "5", "new": "6"}}'
+    log = _log(spark, [twice, '{}],"y":[{}', '{}},"y":{"x":{}'])
+    assert quarantine_rows(log).count() == 2
+    assert [(r.id, r.old, r.new) for r in field_edits(log, "price").collect()] == [(0, "1", "2")]
+    assert {r.field: r.edits for r in field_counts(log).collect()} == {None: 2, "price": 1}
