@@ -55,13 +55,14 @@ def equal_points(a: str, b: str, points: int) -> Column:
     return F.when(F.col(a) == F.col(b), points).otherwise(0).cast("int")
 
 
-def primary_score(cfg: MatchConfig) -> Column:
-    """(base - factor * |budget - p|) + (base - penalty * level).
+def scored_price(cfg: MatchConfig) -> Column:
+    """The monthly price for rooms with at most ``lease_days`` left, else the regular price."""
+    return F.when(F.col("r_sf_remain_days") <= cfg.lease_days, F.col("r_month_price")).otherwise(F.col("r_price"))
+
 
-    ``p`` is the monthly price for rooms with at most ``lease_days`` left and
-    the regular price otherwise; NULL when that price is NULL.
-    """
-    p = F.when(F.col("r_sf_remain_days") <= cfg.lease_days, F.col("r_month_price")).otherwise(F.col("r_price"))
+def primary_score(cfg: MatchConfig) -> Column:
+    """(base - factor * |budget - p|) + (base - penalty * level), where ``p`` is the scored price; NULL without it."""
+    p = scored_price(cfg)
     price_part = _dec(cfg.primary_base) - F.abs(F.col("u_price") - p) * _dec(cfg.price_factor)
     level_part = _dec(cfg.primary_base) - _dec(cfg.level_penalty) * F.col("level").cast("decimal(10,0)")
     return (price_part + level_part).cast(SCORE_TYPE)
@@ -112,3 +113,24 @@ def total_score(cfg: MatchConfig) -> Column:
     w1, w2 = cfg.weights
     amenities = sum((F.col(c) for c in AMENITY_COLUMNS[1:]), F.col(AMENITY_COLUMNS[0]))
     return (_dec(w1) * F.col("score1") + _dec(w2) * amenities.cast("decimal(10,0)")).cast(SCORE_TYPE)
+
+
+def most_amenity_points(cfg: MatchConfig) -> Column:
+    """The most points that any room can get from a renter's wishes, over all amenities."""
+
+    def if_wanted(wish: str, points: tuple[int, int, int]) -> Column:
+        return F.when(wanted(wish, cfg), max(points)).otherwise(points[2])
+
+    def if_stated(wish: str, points: int) -> Column:
+        return F.when(F.col(wish).isNotNull(), points).otherwise(0)
+
+    return (
+        if_wanted("u_has_toilet", cfg.toilet_points)
+        + if_wanted("u_has_lift", cfg.lift_points)
+        + if_wanted("u_has_balcony", cfg.balcony_points)
+        + if_wanted("u_near_subway", cfg.near_points)
+        + if_stated("u_subway", cfg.line_points)
+        + if_stated("u_face", cfg.face_points)
+        + F.when(F.col("u_area") == 0, cfg.area_no_wish_points).otherwise(max(0, *[points for _, points in cfg.area_bands]))
+        + F.when(F.col("u_room_nums").isNull(), cfg.rooms_points[2]).otherwise(max(cfg.rooms_points))
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roomfit.config import DEFAULT_MATCH_CONFIG, MatchConfig
 from roomfit.operators import matching as m
+from roomfit.operators.best_rooms import best_rooms
 from roomfit.operators.exclusive import exclusive_matches as _exclusive_matches
 from roomfit.operators.renters import duplicate_mobiles as _duplicate_mobiles
 from roomfit.operators.renters import effective_users as _effective_users
@@ -23,7 +24,7 @@ from roomfit.operators.rooms import snapshot_changes as _snapshot_changes
 from roomfit.operators.rooms import snapshot_quality as _snapshot_quality
 from roomfit.operators.transit import line_neighbors as _line_neighbors
 from roomfit.session import checkpointed, stored
-from roomfit.sources.tables import read_table, replace_partition, sql_over_views
+from roomfit.sources.tables import read_table, replace_partition, sql_over_views, store_by_key
 
 
 @dataclass
@@ -93,6 +94,17 @@ def effective_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MatchingStages(spark, tables_dir).users()
 
 
+def store_renters(spark: SparkSession, tables_dir: str, tables: tuple[str, str] = ("renters_by_mobile", "renter_status_by_mobile"), buckets: int = 200) -> None:
+    """Lay out renters and their statuses by mobile, so that the daily join of both needs no shuffle."""
+    for source, table in zip(("renters", "renter_status"), tables):
+        store_by_key(read_table(spark, tables_dir, source), table, "mobile", buckets)
+
+
+def stored_effective_users(spark: SparkSession, tables: tuple[str, str] = ("renters_by_mobile", "renter_status_by_mobile")) -> DataFrame:
+    """``effective_users`` from the tables of ``store_renters``."""
+    return _effective_users(*map(spark.table, tables))
+
+
 def available_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vacant rooms of the day before the run, cleaned for matching."""
     return MatchingStages(spark, tables_dir).rooms()
@@ -120,8 +132,9 @@ def scored_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_top_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each renter's twenty best-scored rooms."""
-    return MatchingStages(spark, tables_dir).user_top().select("mobile", "room_id", "score", "rank_in_user")
+    """Each renter's twenty best-scored rooms, found without forming the pairs that can't be among them."""
+    st = MatchingStages(spark, tables_dir)
+    return best_rooms(st.rooms(), st.neighbors(), st.users(), st.cfg.rooms_per_renter, st.cfg).select("mobile", "room_id", "score", "rank_in_user")
 
 
 def room_top_users(spark: SparkSession, tables_dir: str) -> DataFrame:

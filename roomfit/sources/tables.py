@@ -45,6 +45,17 @@ def overwrite_table(df: DataFrame, table: str) -> None:
     df.write.mode("overwrite").format("parquet").saveAsTable(table)
 
 
+def store_by_key(df: DataFrame, table: str, key: str, buckets: int, location: str | None = None) -> None:
+    """Replace a table, laid out for joins on ``key``: dealt into ``buckets`` by its hash and sorted inside each.
+
+    Tables with equally many buckets join on their keys, and group by them,
+    without moving rows.  One task writes each bucket, so that it is one sorted
+    file; choose buckets of some hundred megabytes.
+    """
+    writer = df.repartition(buckets, key).write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
+    (writer.option("path", location) if location else writer).saveAsTable(table)
+
+
 def _ddl_type(data_type) -> str:
     return data_type.simpleString()
 

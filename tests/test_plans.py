@@ -58,3 +58,18 @@ def test_rule_counts_form_only_pairs_on_eligible_keys(spark, sf001):
     plan = matching.rule_rejection_counts(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     salted = [line for line in plan.splitlines() if "Join Inner" in line and "_lsalt" in line]
     assert len(salted) == 1 and "r_bucket" in salted[0]
+
+
+def test_renters_stored_by_mobile_join_without_a_shuffle(spark, sf001):
+    tables = ("renters_by_mobile_test", "renter_status_by_mobile_test")
+    matching.store_renters(spark, sf001, tables, buckets=4)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # The test's tables are small enough for a broadcast, which needs no shuffle either way.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        stored, plain = matching.stored_effective_users(spark, tables), matching.effective_users(spark, sf001)
+        assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" in plain._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, stored.collect())) == sorted(map(str, plain.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
