@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomfit.config import DEFAULT_MATCH_CONFIG, MatchConfig
@@ -142,3 +142,18 @@ def approx_price_quantiles(rooms: DataFrame, accuracy: int = 10000) -> DataFrame
             F.col("q")[1].cast("decimal(12,2)").alias("p90"),
         )
     )
+
+
+def room_versions(snapshots: DataFrame) -> DataFrame:
+    """Daily snapshots as one row per unchanged period of a room, with its first and last day.
+
+    A period is a run of consecutive days on which the room is listed and all
+    columns stay equal.  Days of equal rows are numbered; where they follow each
+    other, day and number grow alike, so their difference names the run.  All
+    steps work on rows that are dealt by room once.
+    """
+    values = [c for c in snapshots.columns if c != "p_day"]
+    days = snapshots.repartition("room_id").distinct()
+    number = F.row_number().over(Window.partitionBy(*values).orderBy("p_day"))
+    runs = days.withColumn("_run", F.date_sub("p_day", number))
+    return runs.groupBy(*values, "_run").agg(F.min("p_day").alias("valid_from"), F.max("p_day").alias("valid_to")).drop("_run")

@@ -46,7 +46,9 @@ def line_neighbors(stations: DataFrame, links: DataFrame, radius: int = 2) -> Da
     Output: ``station_id, city, name, line, neighbor, level``.
     """
     joined = join_station_lines(stations, links)
-    w = Window.partitionBy("subway_line_id").orderBy("station_sort_no")
+    # Stations on no line have no neighbours; each is a group of its own instead of all being one.
+    alone = F.when(F.col("subway_line_id").isNull(), F.col("id"))
+    w = Window.partitionBy("subway_line_id", alone).orderBy("station_sort_no")
     on_line = F.col("subway_line_id").isNotNull()
     shifts = []
     for k in range(1, radius + 1):

@@ -20,6 +20,7 @@ from roomfit.operators.renters import duplicate_mobiles as _duplicate_mobiles
 from roomfit.operators.renters import effective_users as _effective_users
 from roomfit.operators.rooms import approx_price_quantiles, available_rooms as _available_rooms
 from roomfit.operators.rooms import block_price_stats as _block_price_stats
+from roomfit.operators.rooms import room_versions as _room_versions
 from roomfit.operators.rooms import snapshot_changes as _snapshot_changes
 from roomfit.operators.rooms import snapshot_quality as _snapshot_quality
 from roomfit.operators.transit import line_neighbors as _line_neighbors
@@ -355,6 +356,11 @@ def snapshot_changes(spark: SparkSession, tables_dir: str, old_day: str = "2024-
     return _snapshot_changes(read_table(spark, tables_dir, "room_snapshots"), old_day, new_day)
 
 
+def room_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History of the rooms: one row per unchanged period, from which every day can be restored."""
+    return _room_versions(read_table(spark, tables_dir, "room_snapshots"))
+
+
 def snapshot_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily quality report on the room snapshot."""
     return _snapshot_quality(read_table(spark, tables_dir, "room_snapshots"))

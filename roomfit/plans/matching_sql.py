@@ -277,3 +277,15 @@ SELECT r.city_name, r.suite_status, count(*) AS pairs, count(DISTINCT p.mobile)
 FROM room_top p JOIN (SELECT DISTINCT room_id, city_name, suite_status FROM available_rooms) r ON p.room_id = r.room_id
 GROUP BY r.city_name, r.suite_status
 """
+
+ROOM_VERSIONS_SQL = """
+WITH days AS (SELECT DISTINCT * FROM room_snapshots),
+contents AS (SELECT room_id, p_day, struct_update(days, p_day := NULL) AS content FROM days),
+compared AS (
+    SELECT d.room_id, d.p_day, p.room_id IS NOT NULL AND d.content IS NOT DISTINCT FROM p.content AS goes_on
+    FROM contents d LEFT JOIN contents p ON p.room_id = d.room_id AND p.p_day = d.p_day - 1
+),
+numbered AS (SELECT *, count(*) FILTER (NOT goes_on) OVER (PARTITION BY room_id ORDER BY p_day) AS version FROM compared),
+spans AS (SELECT room_id, min(p_day) AS valid_from, max(p_day) AS valid_to FROM numbered GROUP BY room_id, version)
+SELECT d.* EXCLUDE (p_day), s.valid_from, s.valid_to FROM spans s JOIN days d ON d.room_id = s.room_id AND d.p_day = s.valid_from
+"""

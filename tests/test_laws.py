@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomfit.operators.history import field_edits
+from roomfit.operators.rooms import room_versions
 from roomfit.plans import history, matching, transit
 from roomfit.sources.tables import read_change_log, read_table
 
@@ -63,3 +64,19 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
         assert results[0] == results[2] and results[1] == results[3]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_room_versions_restore_every_day(spark, odd_dir):
+    snapshots = spark.read.parquet(f"{odd_dir}/room_snapshots.parquet")
+    versions = matching.room_versions(spark, odd_dir)
+    days = versions.withColumn("p_day", F.explode(F.sequence("valid_from", "valid_to"))).select(*snapshots.columns)
+    assert days.exceptAll(snapshots.distinct()).isEmpty() and snapshots.distinct().exceptAll(days).isEmpty()
+
+
+def test_a_gap_or_a_change_starts_a_new_version(spark):
+    """Made-up days: a price that returns after a change, and a day without the room."""
+    prices = {1: 10.0, 2: 10.0, 3: 11.0, 4: 10.0, 6: 10.0, 7: None, 8: None, 9: float("nan"), 10: float("nan")}
+    rows = [(1, price, f"2024-01-{day:02}") for day, price in prices.items()]
+    frame = spark.createDataFrame(rows * 2, "room_id long, price double, p_day string").withColumn("p_day", F.to_date("p_day"))
+    found = room_versions(frame).select(F.day("valid_from"), F.day("valid_to")).collect()
+    assert sorted(map(tuple, found)) == [(1, 2), (3, 3), (4, 4), (6, 6), (7, 8), (9, 10)]

@@ -31,6 +31,7 @@ CASES = {
     "duplicate_mobiles": (matching.duplicate_mobiles, matching_sql.DUPLICATE_MOBILES_SQL),
     "block_price_stats": (matching.block_price_stats, matching_sql.BLOCK_PRICE_STATS_SQL),
     "snapshot_changes": (matching.snapshot_changes, matching_sql.SNAPSHOT_CHANGES_SQL),
+    "room_versions": (matching.room_versions, matching_sql.ROOM_VERSIONS_SQL),
     "snapshot_quality": (matching.snapshot_quality, matching_sql.SNAPSHOT_QUALITY_SQL),
     "renter_demand_by_line": (matching.renter_demand_by_line, matching_sql.RENTER_DEMAND_BY_LINE_SQL),
     "match_list_changes": (matching.match_list_changes, matching_sql.MATCH_LIST_CHANGES_SQL),
