@@ -27,7 +27,7 @@ MIN_CHARS = 40
 MIN_DOCUMENTS = 5
 #: Lines that one task probes or indexes at a time.
 LINES_PER_SHARD = 1_000_000
-#: A shard is probed by so many tasks, which share the documents of a very common line.
+#: A shard is probed by so many tasks at least; one with very common lines by as many as these need.
 COPIES = 8
 
 _U64 = np.uint64
@@ -49,24 +49,35 @@ def _long_lines(min_chars: int):
     return run
 
 
-def _index_shard(shard: pd.DataFrame) -> pd.DataFrame:
-    keys = shard["line"].to_numpy(np.int64).astype(_U64)
-    index = PerfectHash.build(keys)
-    order = np.argsort(index.numbers(keys))
-    sizes, packed = index.to_bytes()
-    return pd.DataFrame(
-        {
-            "shard": [shard["shard"].iloc[0]],
-            "levels": [sizes],
-            "bits": [packed],
-            "fingerprints": [keys[order].tobytes()],
-            "counts": [shard["documents"].to_numpy(np.int64)[order].tobytes()],
-            "keepers": [shard["keeper"].to_numpy(np.int64)[order].tobytes()],
-        }
-    )
+def _tasks_of_shard(rows: int, lines_per_task: int) -> int:
+    """How many tasks share the probes of a shard whose repeated lines stand in so many rows."""
+    return max(COPIES, -(-rows // lines_per_task))
+
+
+def _index_shard(lines_per_task: int):
+    def run(shard: pd.DataFrame) -> pd.DataFrame:
+        keys = shard["line"].to_numpy(np.int64).astype(_U64)
+        index = PerfectHash.build(keys)
+        order = np.argsort(index.numbers(keys))
+        sizes, packed = index.to_bytes()
+        return pd.DataFrame(
+            {
+                "shard": [shard["shard"].iloc[0]],
+                "tasks": [_tasks_of_shard(int(shard["rows"].sum()), lines_per_task)],
+                "levels": [sizes],
+                "bits": [packed],
+                "fingerprints": [keys[order].tobytes()],
+                "counts": [shard["documents"].to_numpy(np.int64)[order].tobytes()],
+                "keepers": [shard["keeper"].to_numpy(np.int64)[order].tobytes()],
+            }
+        )
+
+    return run
+
 
+def _packed_probes(shards: int, crowded: dict[int, int]):
+    """Pack each batch's lines by shard; ``crowded`` tells the number of tasks of shards that need more than COPIES."""
 
-def _packed_probes(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for copy, batch in enumerate(batches):
             lines = batch.column("lines")
@@ -79,7 +90,8 @@ def _packed_probes(shards: int):
             order = np.argsort(shard, kind="stable")
             starts = np.flatnonzero(np.diff(shard[order], prepend=-1))
             cuts = list(zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]))
-            copies = (keys[:1].sum() + np.arange(len(cuts)) + copy) % COPIES
+            tasks = np.array([crowded.get(x, COPIES) for x in shard[order][starts].tolist()], np.int64)
+            copies = (keys[:1].sum() + np.arange(len(cuts)) + copy) % tasks
             packed = [pa.array([x[order[a:b]].tobytes() for a, b in cuts], pa.binary()) for x in (identity, doc, keys)]
             yield pa.record_batch([pa.array(shard[order][starts], pa.int64()), pa.array(copies, pa.int64()), *packed], names=["shard", "copy", "identities", "docs", "keys"])
 
@@ -128,23 +140,35 @@ def _without_lines(min_chars: int):
     return run
 
 
-def repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def crowded_shards(found: DataFrame, lines_per_task: int) -> dict[int, int]:
+    """How many tasks must share the probes of each shard whose repeated lines are too many for COPIES tasks.
+
+    ``found`` holds each repeated line's shard and number of rows.  There is at
+    most one such shard for each ``COPIES * lines_per_task`` lines of all texts.
+    """
+    load = found.groupBy("shard").agg(F.sum("rows").alias("rows")).where(F.col("rows") > COPIES * lines_per_task)
+    return {r.shard: _tasks_of_shard(r.rows, lines_per_task) for r in load.collect()}
+
+
+def repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS, lines_per_task: int = LINES_PER_SHARD) -> DataFrame:
     """The lines that each row of (doc_id, text, source) loses: identity (see ``row_identity``) and dropped, their hashes."""
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), row_identity().alias("identity"))
     lines = stored(rows.mapInArrow(_long_lines(min_chars), "identity long, doc_id long, lines array<long>"), "long-lines")
     total = lines.agg(F.coalesce(F.sum(F.size("lines")), F.lit(0))).first()[0]
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")) // COPIES, total // LINES_PER_SHARD, 1)
-    found = (
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")) // COPIES, total // lines_per_task, 1)
+    found = stored(
         lines.select("doc_id", F.explode("lines").alias("line"))
         .groupBy("line")
-        .agg(F.count_distinct("doc_id").alias("documents"), F.max("doc_id").alias("keeper"))
+        .agg(F.count_distinct("doc_id").alias("documents"), F.max("doc_id").alias("keeper"), F.count("*").alias("rows"))
         .where(F.col("documents") >= min_documents)
-        .withColumn("shard", F.pmod("line", F.lit(shards)))
+        .withColumn("shard", F.pmod("line", F.lit(shards))),
+        "repeated-lines",
     )
-    arrays = found.groupBy("shard").applyInPandas(_index_shard, "shard long, levels array<long>, bits binary, fingerprints binary, counts binary, keepers binary")
-    arrays = arrays.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1)))).withColumn("copy", F.col("copy").cast("long"))
-    probes = lines.mapInArrow(_packed_probes(shards), "shard long, copy long, identities binary, docs binary, keys binary")
+    crowded = crowded_shards(found, lines_per_task)
+    arrays = found.groupBy("shard").applyInPandas(_index_shard(lines_per_task), "shard long, tasks long, levels array<long>, bits binary, fingerprints binary, counts binary, keepers binary")
+    arrays = arrays.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1))).drop("tasks")
+    probes = lines.mapInArrow(_packed_probes(shards, crowded), "shard long, copy long, identities binary, docs binary, keys binary")
     hits = arrays.groupBy("shard", "copy").cogroup(probes.groupBy("shard", "copy")).applyInPandas(_probe(min_documents), "identity long, line long")
     return hits.groupBy("identity").agg(F.collect_set("line").alias("dropped"))
 
@@ -159,14 +183,23 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_do
     empty line and stay null; rows that repeat a doc_id count as one document,
     and rows without doc_id as none.
     """
+    return without_lines(documents, repeated_lines(documents, min_chars, min_documents), min_chars)
+
+
+def without_lines(documents: DataFrame, drops: DataFrame, min_chars: int = 0, only_listed: bool = False) -> DataFrame:
+    """Remove from each text the lines whose hashes ``drops`` (identity, dropped) lists for its row.
+
+    Rows that ``drops`` doesn't list stay whole, or go with ``only_listed``.
+    Returns the columns of ``documents``, n_lines and n_dropped like ``drop_repeated_lines``.
+    """
     name = fresh_name(documents, "identity")
-    drops = repeated_lines(documents, min_chars, min_documents).select(F.col("identity").alias(name), "dropped")
+    drops = drops.select(F.col("identity").alias(name), "dropped")
     others = [c for c in documents.columns if c not in ("text", "n_lines", "n_dropped")]
     rest = fresh_name(documents, "rest")
     rows = (
         documents.withColumn(name, row_identity())
         .select(F.struct(*others).alias(rest), F.col("text").cast("string").alias("text"), name)
-        .join(drops, name, "left")
+        .join(drops, name, "inner" if only_listed else "left")
         .select(rest, "text", "dropped")
     )
     schema = f"{rest} {rows.schema[rest].dataType.simpleString()}, text string, n_lines long, n_dropped long"
@@ -183,7 +216,12 @@ def deduplicated_lines(documents: DataFrame) -> DataFrame:
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with its own columns, without repeated lines; n_chars, if there is one, counts what is left."""
-    kept = drop_repeated_lines(documents).select(*documents.columns)
+    return with_own_columns(drop_repeated_lines(documents), documents)
+
+
+def with_own_columns(shortened: DataFrame, documents: DataFrame) -> DataFrame:
+    """Texts without some of their lines, with the columns of ``documents``; n_chars, if there is one, counts what is left."""
+    kept = shortened.select(*documents.columns)
     if "n_chars" not in documents.columns:
         return kept
     changed = F.when(F.col("text").isNotNull(), F.length("text")).otherwise(F.col("n_chars"))

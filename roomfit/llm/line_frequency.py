@@ -1,8 +1,8 @@
 """Quality rules for documents: text statistics and lines that a host repeats.
 
 Navigation bars, notices and other boilerplate are lines that many different
-documents of one host hold.  The lines' hashes are counted per host; a document
-that consists mostly of lines above the limit is rejected.
+documents of one host hold.  The lines' hashes are counted per host; lines above
+the limit are removed, and a document of which too little is left is rejected.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomfit.llm.rows import fresh_name, row_identity
-from roomfit.llm.words import SPACE, hash_spans, shingle_hashes, spans, text_lines, text_slices
+from roomfit.llm.line_dedup import with_own_columns, without_lines
+from roomfit.llm.rows import row_identity
+from roomfit.llm.words import SPACE, count_before, hash_spans, shingle_hashes, spans, text_lines, text_slices
 from roomfit.session import stored
 
 MIN_WORDS = 50
@@ -60,8 +61,8 @@ def _text_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             starts, ends = spans(~SPACE[part.data], part.offsets)
             words = hash_spans(part.data, starts, ends, fold_case=False)
             first = np.searchsorted(starts, part.offsets).tolist()
-            chars = np.concatenate([[0], np.cumsum(((part.data & 0xC0) != 0x80) & ~SPACE[part.data])])[part.offsets]
-            symbols = np.concatenate([[0], np.cumsum(_SYMBOLS[part.data])])[part.offsets]
+            chars = count_before(((part.data & 0xC0) != 0x80) & ~SPACE[part.data], part.offsets)
+            symbols = count_before(_SYMBOLS[part.data], part.offsets)
             lines = text_lines(part)
             whole = hash_spans(part.data, lines.starts, lines.ends, fold_case=False)
             per_line = np.searchsorted(starts, lines.ends) - np.searchsorted(starts, lines.starts)
@@ -103,10 +104,15 @@ def judge_documents(
     Copies of one text count once, so a text that was copied often isn't taken
     for boilerplate.
 
+    A document is kept if it passes the base rules and still has ``MIN_WORDS``
+    words, and ``min_left_percent`` of its own, without boilerplate lines.
+
     Returns doc_id, identity (see ``row_identity``), n_words, word_chars,
-    n_symbols, n_dup_lines, n_repeat_words, base_failed, n_common_words (words
-    in boilerplate lines) and kept.  Null texts have no words and fail; rows
-    without a source share one host; repeated rows are judged alike.
+    n_symbols, n_dup_lines, n_repeat_words, common_lines (hashes of its
+    boilerplate lines, null if none), n_common_words (words in these),
+    base_failed and kept.  Null texts have no words and fail; rows without a
+    source share one host; repeated rows are judged alike; an empty table gives
+    an empty one.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col("source").cast("string").alias("source"))
     judged = rows.select("doc_id", "text", F.col("source").alias("host"), row_identity().alias("identity"), F.xxhash64("text").alias("copied")).mapInArrow(_text_statistics, _SCHEMA)
@@ -124,7 +130,7 @@ def judge_documents(
         .where(F.col("found") * 100 > F.col("texts") * max_line_percent)
         .select("host", "line")
     )
-    removed = lines.drop("copied").join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_common_words"))
+    removed = lines.drop("copied").join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_common_words"), F.collect_list("line").alias("common_lines"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT)
     left = F.col("n_words") - F.col("n_common_words")
     return (
@@ -132,13 +138,15 @@ def judge_documents(
         .join(removed, "row", "left")
         .withColumn("n_common_words", F.coalesce("n_common_words", F.lit(0)))
         .withColumn("base_failed", base_failed)
-        .withColumn("kept", ~base_failed & (left * 100 >= F.col("n_words") * min_left_percent))
+        .withColumn("kept", ~base_failed & (left >= MIN_WORDS) & (left * 100 >= F.col("n_words") * min_left_percent))
         .drop("row")
     )
 
 
-def keep_good_documents(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that ``judge_documents`` keeps, with all their columns."""
-    name = fresh_name(documents, "identity")
-    kept = judge_documents(documents).where("kept").select(F.col("identity").alias(name)).distinct()
-    return documents.withColumn(name, row_identity()).join(kept, name, "left_semi").drop(name)
+def clean_documents(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that ``judge_documents`` keeps, with all their columns, without their boilerplate lines.
+
+    n_chars, if there is such a column, counts what is left of the text.
+    """
+    kept = judge_documents(documents).where("kept").select("identity", F.coalesce("common_lines", F.array().cast("array<long>")).alias("dropped"))
+    return with_own_columns(without_lines(documents, kept.dropDuplicates(["identity"]), only_listed=True), documents)

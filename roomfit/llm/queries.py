@@ -23,7 +23,7 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of each document and whether the quality rules keep it."""
-    return line_frequency.judge_documents(read_table(spark, tables_dir, "documents")).drop("identity")
+    return line_frequency.judge_documents(read_table(spark, tables_dir, "documents")).drop("identity", "common_lines")
 
 
 def line_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -156,18 +156,23 @@ def text_lines(part: TextSlice) -> Lines:
     order = np.lexsort((np.concatenate([closes, feeds]), rows))
     ends = np.concatenate([closes, feeds])[order]
     first = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=len(begins)))])
-    solid = np.flatnonzero(~SPACE[part.data])
-    low, high = np.searchsorted(solid, starts), np.searchsorted(solid, ends)
+    word_starts, word_ends = spans(~SPACE[part.data], part.offsets)
+    low, high = np.searchsorted(word_starts, starts), np.searchsorted(word_starts, ends)
     filled = high > low
     key_starts, key_ends = starts.copy(), starts.copy()
-    key_starts[filled], key_ends[filled] = solid[low[filled]], solid[high[filled] - 1] + 1
+    key_starts[filled], key_ends[filled] = word_starts[low[filled]], word_ends[high[filled] - 1]
     keys = hash_spans(part.data, key_starts, key_ends, fold_case=True)
-    chars = chars_before(part)
-    return Lines(first, key_starts, key_ends, keys, chars[key_ends] - chars[key_starts], starts, ends)
-
-
-def chars_before(part: TextSlice) -> np.ndarray:
-    """How many code points begin before each byte."""
-    count = np.zeros(len(part.data) + 1, np.int64)
-    np.cumsum((part.data & 0xC0) != 0x80, out=count[1:])
-    return count
+    begins = (part.data & 0xC0) != 0x80
+    return Lines(first, key_starts, key_ends, keys, count_before(begins, key_ends) - count_before(begins, key_starts), starts, ends)
+
+
+def count_before(marked: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """How many bytes are marked before each of the ascending places; works through the bytes in windows."""
+    found = np.zeros(len(places), np.int64)
+    total = row = 0
+    for low in range(0, len(marked) + 1, HASHED_BYTES):
+        upto = int(np.searchsorted(places, low + HASHED_BYTES, "left"))
+        running = np.cumsum(np.append(False, marked[low : low + HASHED_BYTES]), dtype=np.int64)
+        found[row:upto] = total + running[places[row:upto] - low]
+        total, row = total + int(running[-1]), upto
+    return found

@@ -262,12 +262,12 @@ def test_page_language_weighs_all_evidence(spark):
 def test_empty_tables_give_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    for work in (jaccard_join.one_of_each_group, line_dedup.without_repeated_lines, line_frequency.keep_good_documents, mixing.mixed_documents, lambda d: byte_bpe.tokenized(d, path)):
+    for work in (jaccard_join.one_of_each_group, line_dedup.without_repeated_lines, line_frequency.clean_documents, mixing.mixed_documents, lambda d: byte_bpe.tokenized(d, path)):
         assert work(none).count() == 0
 
 
 def test_stages_keep_clashing_columns(documents):
-    for work in (line_frequency.keep_good_documents, line_dedup.without_repeated_lines, jaccard_join.one_of_each_group):
+    for work in (line_frequency.clean_documents, line_dedup.without_repeated_lines, jaccard_join.one_of_each_group):
         assert work(documents).columns == documents.columns
     digest = {r.doc_id: r.kept_sha256 for r in line_dedup.deduplicated_lines(documents).collect()}
     assert digest[1] == hashlib.sha256(b"").hexdigest()
