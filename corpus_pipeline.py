@@ -15,8 +15,8 @@ from roomfit.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    return line_frequency.keep_good_documents(docs)
+    """Documents that the quality rules keep, without their host's boilerplate lines."""
+    return line_frequency.clean_documents(docs)
 
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
