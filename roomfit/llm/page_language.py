@@ -26,6 +26,10 @@ GRAM_BITS = 14
 TEXT_WEIGHT = 0.1
 #: Pages' worth of belief that a suffix takes from all pages, and a host from its suffix.
 SMOOTHING = 5.0
+#: Tables of counts are first added up in so many groups for each language.
+SUM_GROUPS = 1_000
+#: A host with more than one page in so many is joined by broadcast; there are fewer such hosts than this.
+FREQUENT_HOSTS = 10_000
 
 _FOLD = np.arange(256, dtype=np.int64)
 _FOLD[ord("A") : ord("Z") + 1] += 32
@@ -59,7 +63,10 @@ def _sum_counts(group: pd.DataFrame) -> pd.DataFrame:
 def language_profiles(documents: DataFrame) -> dict[str, np.ndarray]:
     """Log-likelihood of each class of three bytes, for each language of (text, lang); one row for each language reaches the driver."""
     rows = documents.where("lang IS NOT NULL AND text IS NOT NULL").select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-    counted = rows.mapInArrow(_count_grams, "lang string, counts binary").groupBy("lang").applyInPandas(_sum_counts, "lang string, counts binary")
+    # Each task of the scan yields one table a language; added up in two steps, none meets all of them.
+    counted = rows.mapInArrow(_count_grams, "lang string, counts binary").withColumn("part", F.spark_partition_id() % SUM_GROUPS)
+    for keys in (["lang", "part"], ["lang"]):
+        counted = counted.groupBy(*keys).applyInPandas(_sum_counts, "lang string, counts binary")
     counts = {r.lang: np.frombuffer(r.counts, np.int64) + 0.5 for r in counted.collect()}
     return {lang: np.log(x / x.sum()) for lang, x in sorted(counts.items())}
 
@@ -79,6 +86,18 @@ def _text_likelihoods(profiles):
     return run
 
 
+def with_host_counts(beliefs: DataFrame, hosts: DataFrame, pages: int, frequent_hosts: int = FREQUENT_HOSTS) -> DataFrame:
+    """Join each row of ``beliefs`` to its (host, lang) in ``hosts``, which also holds host_pages.
+
+    Rows of hosts with more than one in ``frequent_hosts`` of all ``pages`` stay
+    where they are: these hosts are fewer than that, so they are broadcast.
+    """
+    frequent = F.col("host_pages") * frequent_hosts > pages
+    large, small = F.broadcast(hosts.where(frequent)), hosts.where(~frequent)
+    names = F.broadcast(hosts.where(frequent).select("host").distinct())
+    return beliefs.join(large, ["host", "lang"]).unionByName(beliefs.join(names, "host", "left_anti").join(small, ["host", "lang"]))
+
+
 def page_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
     """The likeliest language of each row of (page_id, url, html), among those of ``documents`` (text, lang).
 
@@ -86,7 +105,8 @@ def page_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
     text alone says) and declared (the markup's language code, null if none).
     Pages without text or address are told by what remains; equal chances go to
     the first language in code point order.  Without any labelled document
-    every lang is null.
+    every lang is null.  Repeated rows count as pages of their own, and an empty
+    table gives an empty one.
     """
     spark = pages.sparkSession
     profiles = language_profiles(documents)
@@ -118,13 +138,13 @@ def page_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
     everywhere = F.broadcast(spark.createDataFrame([(lang, overall.get(lang, 0.0), overall.get(lang, 0.0) / pages_told) for lang in profiles], "lang string, n_all double, p_all double"))
     suffixes = counted("suffix").join(scored.groupBy("suffix").agg(F.count("*").alias("pages")), "suffix").join(everywhere, "lang")
     suffixes = suffixes.select("suffix", "lang", ((F.col("n_suffix") + SMOOTHING * F.col("p_all")) / (F.col("pages") + SMOOTHING)).alias("p_suffix"))
-    hosts = counted("host").join(scored.groupBy("host").agg(F.count("*").alias("host_pages")), "host")
+    hosts = stored(counted("host").join(scored.groupBy("host").agg(F.count("*").alias("host_pages")), "host"), "host-languages")
     declarations = counted("declared")
     # A page is no evidence for itself, so its own belief is taken out of its host's.
     prior = (F.greatest(F.col("n_host") - F.col("belief"), F.lit(0.0)) + SMOOTHING * F.col("p_suffix")) / (F.col("host_pages") - 1 + SMOOTHING)
     declares = F.when(F.col("declared").isNull(), 0.0).otherwise(F.log((F.greatest(F.col("n_declared") - F.col("belief"), F.lit(0.0)) + 0.1) / (F.col("n_all") + 1)))
     weighed = (
-        beliefs.join(hosts, ["host", "lang"])
+        with_host_counts(beliefs, hosts, scored.count())
         .join(suffixes, ["suffix", "lang"])
         .join(declarations, ["declared", "lang"], "left")
         .join(everywhere, "lang")
