@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from roomfit.config import DEFAULT_MATCH_CONFIG, MatchConfig
 from roomfit.operators import matching as m
+from roomfit.operators.acquisition import acquisition_plan as _acquisition_plan
 from roomfit.operators.best_rooms import best_rooms
 from roomfit.operators.exclusive import exclusive_matches as _exclusive_matches
 from roomfit.operators.renters import duplicate_mobiles as _duplicate_mobiles
 from roomfit.operators.renters import effective_users as _effective_users
+from roomfit.operators.repricing import nearest_prices
 from roomfit.operators.rooms import approx_price_quantiles, available_rooms as _available_rooms
 from roomfit.operators.rooms import block_price_stats as _block_price_stats
 from roomfit.operators.rooms import room_versions as _room_versions
@@ -259,6 +261,19 @@ def unmatched_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _drop_stage(["mobile"], missing, cand, st.scored()).select("mobile", "reason")
 
 
+def acquisition_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where to acquire rooms next: stations of each city, each adding most renters who are on no room's list."""
+    st = MatchingStages(spark, tables_dir)
+    unserved = st.users().join(st.room_top().select("mobile").distinct(), "mobile", "left_anti")
+    return _acquisition_plan(unserved, st.neighbors())
+
+
+def unmatched_room_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vacant rooms whose candidates are all ineligible, with the nearest price that would suit one of them."""
+    st = MatchingStages(spark, tables_dir)
+    return nearest_prices(st.rooms(), st.neighbors(), st.users(), st.cfg)
+
+
 def user_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per listed renter: lists they appear in, best position and best score."""
     return (

@@ -289,3 +289,14 @@ numbered AS (SELECT *, count(*) FILTER (NOT goes_on) OVER (PARTITION BY room_id
 spans AS (SELECT room_id, min(p_day) AS valid_from, max(p_day) AS valid_to FROM numbered GROUP BY room_id, version)
 SELECT d.* EXCLUDE (p_day), s.valid_from, s.valid_to FROM spans s JOIN days d ON d.room_id = s.room_id AND d.p_day = s.valid_from
 """
+
+UNMATCHED_ROOM_PRICES_SQL = MATCHING_CTES + """
+, bids AS (
+    SELECT room_id, greatest(least(r_price, u_price + 1000), u_price - 1000) AS bid, abs(bid - r_price) AS gap
+    FROM checked WHERE ok_type AND ok_contract AND ok_suite AND ok_lease AND u_price IS NOT NULL
+)
+SELECT r.room_id, r.price, (SELECT min({'gap': b.gap, 'bid': b.bid}) FROM bids b WHERE b.room_id = r.room_id).bid AS needed_price
+FROM (SELECT DISTINCT room_id, price FROM available_rooms) r
+WHERE EXISTS (SELECT 1 FROM candidates c WHERE c.room_id = r.room_id)
+    AND NOT EXISTS (SELECT 1 FROM eligible e WHERE e.room_id = r.room_id)
+"""

@@ -24,6 +24,7 @@ CASES = {
     "user_match_counts": (matching.user_match_counts, matching_sql.USER_MATCH_COUNTS_SQL),
     "final_pairs_by_level": (matching.final_pairs_by_level, matching_sql.FINAL_PAIRS_BY_LEVEL_SQL),
     "unmatched_rooms": (matching.unmatched_rooms, matching_sql.UNMATCHED_ROOMS_SQL),
+    "unmatched_room_prices": (matching.unmatched_room_prices, matching_sql.UNMATCHED_ROOM_PRICES_SQL),
     "unmatched_users": (matching.unmatched_users, matching_sql.UNMATCHED_USERS_SQL),
     "blacklisted_pairs": (matching.blacklisted_pairs, matching_sql.BLACKLISTED_PAIRS_SQL),
     "block_supply_demand": (matching.block_supply_demand, matching_sql.BLOCK_SUPPLY_DEMAND_SQL),
