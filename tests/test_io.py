@@ -7,6 +7,7 @@ import glob
 import os
 import tempfile
 import uuid
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -130,6 +131,28 @@ def test_jdbc_range_read_and_bounded_append(spark):
     assert jdbc.read_jdbc_query(spark, url, "SELECT * FROM t", properties=props).count() == 200
 
 
+def test_jdbc_reads_are_balanced_for_uneven_ids(spark):
+    url = f"jdbc:derby:memory:t_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    ids = [-(10**15), None, None, 10**17] + list(range(5_000_000, 5_000_600)) + list(range(0, 400_000, 1_000))
+    spark.createDataFrame([(i,) for i in ids], "id long").write.jdbc(url, "t", mode="overwrite", properties=props)
+    back = jdbc.read_jdbc_query(spark, url, "SELECT * FROM t", "id", 5, props)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 5 and max(sizes) <= 1.3 * len(ids) / 5
+    assert sorted(r.id for r in back.where("id IS NOT NULL").collect()) == sorted(i for i in ids if i is not None)
+    assert back.where("id IS NULL").count() == 2
+
+
+def test_ranges_of_one_crowded_id():
+    ids = [7] * 900 + [8, 9]
+
+    def count_blocks(start, end, width):
+        return Counter((i - start) // width for i in ids if start <= i <= end)
+
+    assert jdbc.balanced_ranges(count_blocks, 7, 9, 4) == [8]
+    assert jdbc.balanced_ranges(count_blocks, 7, 7, 4) == []
+
+
 def test_spread_input_only_widens_narrow_inputs(spark):
     from roomfit.session import spread_input
 
