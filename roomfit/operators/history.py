@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roomfit.functions.text import is_json_object, json_change, json_entry, json_fields
 from roomfit.operators.windows import id_chunk, max_before_in_group, next_in_group, rank_in_group
+from roomfit.session import dealt_by
 from roomfit.sources.tables import read_change_log
 
 # Log ids per ordering bucket: a bucket of one record never exceeds this many distinct rows.
@@ -93,7 +94,7 @@ def value_periods(edits: DataFrame, value: str, id_span: int = ID_SPAN) -> DataF
     edit (by day, then id) whatever that changes it to.  Repeated log rows count
     once; an edit to no value only ends a period.
     """
-    once = edits.dropDuplicates(["id"]).withColumn("_chunk", id_chunk("id", id_span))
+    once = dedupe_log(edits).withColumn("_chunk", id_chunk("id", id_span))
     following = next_in_group(once, ["data_id"], ["p_day", "_chunk"], ["id"], ["p_day"])
     return following.where(F.col("new").isNotNull()).select(
         F.col("data_id").alias("room_data_id"),
@@ -144,8 +145,12 @@ def quarantine_rows(log: DataFrame) -> DataFrame:
 
 
 def dedupe_log(log: DataFrame) -> DataFrame:
-    """One row per log id (rows sharing an id are copies)."""
-    return log.dropDuplicates(["id"])
+    """One row per log id (rows sharing an id are copies).
+
+    The rows are dealt by id first: copies are rare, so looking for them before
+    the shuffle would hold a whole input split in memory and remove next to nothing.
+    """
+    return dealt_by(log, "id").dropDuplicates(["id"])
 
 
 def price_change_events(log: DataFrame, entity: str = "rooms") -> DataFrame:

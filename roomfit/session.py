@@ -68,3 +68,16 @@ def spread_input(df):
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+#: Tasks among which the rows of one input split are dealt.
+TASKS_PER_SPLIT = 6
+
+
+def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows to tasks by the hash of their keys, in more tasks the more splits the input has.
+
+    A split holds a bounded part of the input, so a task that then groups or
+    sorts its rows needs the same memory however large the table is.
+    """
+    return df.repartition(TASKS_PER_SPLIT * max(1, df.rdd.getNumPartitions()), *keys)
