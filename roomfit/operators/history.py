@@ -46,6 +46,9 @@ def intervals_by_order(edits: DataFrame, id_span: int = ID_SPAN) -> DataFrame:
     when ``old`` is NULL and closes otherwise.  Within each (record, subject),
     edits are numbered by day then id and taken in twos; an opening edit ends
     at the day of the next edit by id of its pair if that edit closes.
+
+    A record with at most ``id_span`` edits is ordered in one window, so the
+    edits are shuffled and sorted once; only larger records are ordered in buckets.
     """
     ev = edits.select(
         "id",
@@ -53,13 +56,36 @@ def intervals_by_order(edits: DataFrame, id_span: int = ID_SPAN) -> DataFrame:
         "p_day",
         F.coalesce("old", "new").alias("value"),
         F.col("old").isNull().alias("is_open"),
-        id_chunk("id", id_span).alias("_chunk"),
     )
-    ranked = rank_in_group(ev, ["data_id", "value"], ["p_day", "_chunk"], ["id"], "_pos")
+    # Each of them has more than ``id_span`` edits, so they are few.
+    large = [r[0] for r in ev.groupBy("data_id").count().where(F.col("count") > id_span).select("data_id").collect()]
+    if not large:
+        return _periods(_paired_in_window(ev))
+    in_large = F.coalesce(F.col("data_id").isin([i for i in large if i is not None]), F.lit(None in large))
+    return _periods(_paired_in_window(ev.where(~in_large)).unionByName(_paired_in_buckets(ev.where(in_large), id_span)))
+
+
+def _paired_in_window(ev: DataFrame) -> DataFrame:
+    """Each edit with the day on which the later edit of its pair closes, from its neighbours in order."""
+    w = Window.partitionBy("data_id", "value").orderBy("p_day", "id")
+    edit = F.struct("id", "p_day", "is_open")
+    seen = ev.withColumns({"_pos": F.row_number().over(w), "_next": F.lead(edit).over(w), "_last": F.lag(edit).over(w)})
+    other = F.when(F.col("_pos") % 2 == 1, F.col("_next")).otherwise(F.col("_last"))
+    is_later = F.coalesce(other["id"] > F.col("id"), F.col("id").isNull())
+    return seen.select(*ev.columns, F.when(is_later & ~other["is_open"], other["p_day"]).alias("_end"))
+
+
+def _paired_in_buckets(ev: DataFrame, id_span: int) -> DataFrame:
+    """The same for records with so many edits that one task should not order them."""
+    chunked = ev.withColumn("_chunk", id_chunk("id", id_span))
+    ranked = rank_in_group(chunked, ["data_id", "value"], ["p_day", "_chunk"], ["id"], "_pos")
     paired = ranked.withColumn("_pair", F.floor((F.col("_pos") + 1) / 2))
     w = Window.partitionBy("data_id", "value", "_pair").orderBy("id")
-    ended = paired.withColumn("_end", F.lead(F.when(~F.col("is_open"), F.col("p_day"))).over(w))
-    return ended.where("is_open").select(
+    return paired.select(*ev.columns, F.lead(F.when(~F.col("is_open"), F.col("p_day"))).over(w).alias("_end"))
+
+
+def _periods(paired: DataFrame) -> DataFrame:
+    return paired.where("is_open").select(
         F.col("data_id").alias("room_data_id"),
         F.col("value").alias("private_id"),
         F.col("p_day").alias("start_date"),

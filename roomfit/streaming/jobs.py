@@ -32,6 +32,7 @@ from roomfit.operators.renters import contactable_status, effective_users
 from roomfit.operators.rooms import available_rooms
 from roomfit.operators.transit import line_neighbors
 from roomfit.functions.dates import roll_stale_date
+from roomfit.session import spread_input
 
 
 def _file_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
@@ -117,7 +118,8 @@ def start_change_intervals(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        edits = h.field_edits(batch, field, since, entity).withColumn("bucket", _bucket("data_id", buckets))
+        # A batch of a few large files would otherwise be parsed by a few tasks.
+        edits = h.field_edits(spread_input(batch), field, since, entity).withColumn("bucket", _bucket("data_id", buckets))
         batch_path = f"{edits_path}/batch={batch_id}"
         edits.write.mode("overwrite").partitionBy("bucket").parquet(batch_path)
         # At most ``buckets`` distinct values reach the driver.

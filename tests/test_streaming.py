@@ -76,3 +76,12 @@ def test_streaming_periods_equal_batch_periods_with_late_rows(spark):
     key = lambda r: (r.room_data_id, r.private_id, r.start_date, r.end_date or dt.date.min)
     assert sorted(streamed.collect(), key=key) == sorted(batch.collect(), key=key)
     assert streamed.where(F.col("private_id") == "A").count() == 2
+
+
+def test_periods_of_ordinary_records_shuffle_the_edits_once(spark):
+    day = lambda d: dt.date(2024, 1, d)
+    edits = [(i, i % 3, day(1 + i * 7 % 28), *((None, "A") if i % 5 < 3 else ("A", None))) for i in range(60)]
+    log = spark.createDataFrame(edits, "id bigint, data_id bigint, p_day date, old string, new string")
+    whole, bucketed = h.intervals_by_order(log), h.intervals_by_order(log, id_span=8)
+    assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(whole.collect(), key=str) == sorted(bucketed.collect(), key=str)
