@@ -10,20 +10,20 @@
   and recomputes the periods of the buckets it touched, replacing just those
   buckets of the output (dynamic partition overwrite).  Re-running a batch
   after a restart rewrites the same files.
-* ``start_match_refresh``: each batch forms, scores and reduces the pairs of
-  its own renters (the expensive join grows with the batch, not with all
-  renters so far), stores them, and re-ranks the lists from all stored
-  pairs, since a renter joining changes the room caps of other renters.
+* ``start_match_refresh``: a renter's best rooms depend on no other renter, so
+  each batch forms and scores pairs only for the renters it brings, and keeps
+  their best rooms.  The rooms' lists are then ranked from the best rooms of
+  all renters so far, since a renter joining changes the room caps of others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from roomfit.config import DEFAULT_MATCH_CONFIG, MatchConfig
 from roomfit.operators import history as h
@@ -32,7 +32,7 @@ from roomfit.operators.renters import contactable_status, effective_users
 from roomfit.operators.rooms import available_rooms
 from roomfit.operators.transit import line_neighbors
 from roomfit.functions.dates import roll_stale_date
-from roomfit.session import spread_input
+from roomfit.session import spread_input, stored
 
 
 def _file_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
@@ -159,30 +159,31 @@ def start_match_refresh(
     """Match lists republished after every batch of arriving renter records.
 
     ``fixed_tables(name)`` returns the fixed inputs: ``stations``,
-    ``station_links``, ``room_snapshots`` and ``renter_status``.  Each batch
-    forms and scores the candidate pairs of its own renters only and stores
-    them, reduced, under ``pairs_path``; the lists are then re-ranked from all
-    stored pairs, because one renter's arrival can change other renters'
-    places in a room's list.
+    ``station_links``, ``room_snapshots`` and ``renter_status``.  Under
+    ``pairs_path`` the job keeps the records received and the best rooms of each
+    mobile.  A mobile that gets another record is matched anew with all its
+    records, and its latest best rooms count.
     """
     stream = _file_stream(spark, renters_dir, renters_schema, files_per_batch)
-    rooms = available_rooms(fixed_tables("room_snapshots"), cfg)
-    neighbors = line_neighbors(fixed_tables("stations"), fixed_tables("station_links"), cfg.neighbor_radius)
-    pair_schema = (
-        "mobile string, room_id bigint, level int, renter_id bigint, score1 decimal(18,5), "
-        + ", ".join(f"{c} int" for c in m.SCORE_FIELDS[1:-1])
-        + ", score decimal(18,5)"
-    )
+    rooms = stored(available_rooms(fixed_tables("room_snapshots"), cfg).select(*m.ROOM_FIELDS).distinct(), "available-rooms")
+    neighbors = stored(line_neighbors(fixed_tables("stations"), fixed_tables("station_links"), cfg.neighbor_radius), "line-neighbors")
+    records_path, best_path = f"{pairs_path}/records", f"{pairs_path}/best_rooms"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        users = effective_users(batch, fixed_tables("renter_status"), cfg)
-        m.scored_pairs(rooms, neighbors, users, cfg).write.mode("overwrite").parquet(f"{pairs_path}/batch={batch_id}")
-        pairs = session.read.schema(f"{pair_schema}, batch long").parquet(pairs_path).drop("batch")
-        merged = m.merge_pairs(pairs)
-        lists = m.match_lists(
-            m.room_top_users(m.user_top_rooms(merged, cfg.rooms_per_renter), cfg.renters_per_room), cfg.run_ts
-        )
+        batch.write.mode("overwrite").parquet(f"{records_path}/batch={batch_id}")
+        received = session.read.schema(StructType([*renters_schema.fields, StructField("batch", LongType())])).parquet(records_path)
+        received = received.where(F.col("mobile") != F.lit(cfg.blank_mobile))
+        arrived = received.where(F.col("batch") == batch_id)
+        known = received.where(F.col("batch") < batch_id).join(arrived.select("mobile").distinct(), "mobile", "left_semi")
+        records = arrived.unionByName(known).drop("batch")
+        users = stored(effective_users(records, fixed_tables("renter_status"), cfg).select(*m.RENTER_FIELDS).distinct(), "arrived-renters")
+        best = m.user_top_rooms(m.scored_pairs(rooms, neighbors, users, cfg), cfg.rooms_per_renter)
+        best.select("mobile", "room_id", "score").write.mode("overwrite").parquet(f"{best_path}/batch={batch_id}")
+
+        so_far = session.read.schema("mobile string, room_id bigint, score decimal(18,5), batch long").parquet(best_path)
+        latest = so_far.withColumn("_latest", F.max("batch").over(Window.partitionBy("mobile"))).where(F.col("batch") == F.col("_latest"))
+        lists = m.match_lists(m.room_top_users(latest.drop("batch", "_latest"), cfg.renters_per_room), cfg.run_ts)
         lists.write.mode("overwrite").parquet(output_path)
 
     return _start(stream.writeStream.foreachBatch(refresh), checkpoint, available_now)

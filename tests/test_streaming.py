@@ -8,7 +8,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from roomfit.config import DEFAULT_MATCH_CONFIG
 from roomfit.operators import history as h
+from roomfit.operators import matching as m
+from roomfit.operators.renters import effective_users
+from roomfit.operators.rooms import available_rooms
+from roomfit.operators.transit import line_neighbors
+from roomfit.sources.tables import read_table
 from roomfit.streaming import jobs
 
 LOG_SCHEMA = "id bigint, data_id bigint, table_name string, diff string, p_day date"
@@ -85,3 +91,25 @@ def test_periods_of_ordinary_records_shuffle_the_edits_once(spark):
     whole, bucketed = h.intervals_by_order(log), h.intervals_by_order(log, id_span=8)
     assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert sorted(whole.collect(), key=str) == sorted(bucketed.collect(), key=str)
+
+
+def test_match_refresh_keeps_best_rooms_and_rematches_a_mobile_with_a_new_record(spark, sf001):
+    cfg, fixed = DEFAULT_MATCH_CONFIG, lambda name: read_table(spark, sf001, name)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, out, kept, ckpt = (os.path.join(work, n) for n in ("in", "out", "kept", "ckpt"))
+    first = fixed("renters")
+    # Made up for the test: every second renter comes back with another budget and a smaller id.
+    second = first.where("id % 2 = 0").withColumns({"id": -F.col("id"), "price": (F.col("price") + 150).cast("decimal(12,2)")})
+    for part in (first, second):
+        part.coalesce(1).write.mode("append").parquet(source)
+        query = jobs.start_match_refresh(spark, source, first.schema, fixed, out, kept, ckpt)
+        query.awaitTermination(600)
+        assert query.exception() is None
+    users = effective_users(first.unionByName(second), fixed("renter_status"), cfg)
+    rooms = available_rooms(fixed("room_snapshots"), cfg)
+    pairs = m.scored_pairs(rooms, line_neighbors(fixed("stations"), fixed("station_links"), cfg.neighbor_radius), users, cfg)
+    lists = m.match_lists(m.room_top_users(m.user_top_rooms(pairs, cfg.rooms_per_renter), cfg.renters_per_room), cfg.run_ts)
+    expected = sorted(map(tuple, lists.collect()))
+    assert expected and sorted(map(tuple, spark.read.parquet(out).collect())) == expected
+    best = spark.read.parquet(f"{kept}/best_rooms").groupBy("batch", "mobile").count()
+    assert best.agg(F.max("count")).first()[0] <= cfg.rooms_per_renter
