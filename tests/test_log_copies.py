@@ -16,3 +16,11 @@ def test_each_task_dedupes_a_share_of_an_input_split(spark):
     once = h.dedupe_log(log)
     assert once.rdd.getNumPartitions() == 2 * TASKS_PER_SPLIT
     assert sorted(map(tuple, once.collect())) == rows
+
+
+def test_late_rows_are_sought_after_dealing_the_log_by_id(spark):
+    rows = [(1, 7, "rooms", None, dt.date(2024, 1, 5)), (2, 7, "rooms", None, dt.date(2024, 1, 3))]
+    late = h.late_rows(spark.createDataFrame(rows + rows, LOG_SCHEMA).coalesce(2))
+    assert "hashpartitioning(id#" in (plan := late._jdf.queryExecution().executedPlan().toString())
+    assert f", {2 * TASKS_PER_SPLIT}), REPARTITION_BY_NUM" in plan
+    assert [tuple(r) for r in late.collect()] == [(2, 7, rows[1][4], rows[0][4])]
