@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from roomfit.functions.text import is_json_object, json_change, json_entry, json_fields
 from roomfit.operators.windows import id_chunk, max_before_in_group, next_in_group, rank_in_group
-from roomfit.session import dealt_by
+from roomfit.session import dealt_by, tasks_for
 from roomfit.sources.tables import read_change_log
 
 # Log ids per ordering bucket: a bucket of one record never exceeds this many distinct rows.
 ID_SPAN = 1 << 20
+# Bucket of rows without an id, which come first in order.
+BEFORE_ALL_IDS = -(1 << 62)
 
 
 def field_edits(log: DataFrame, field: str, since: str | None = None, entity: str | None = None) -> DataFrame:
@@ -175,8 +177,10 @@ def dedupe_log(log: DataFrame) -> DataFrame:
 
     The rows are dealt by id first: copies are rare, so looking for them before
     the shuffle would hold a whole input split in memory and remove next to nothing.
+    Each task then sorts its rows, which takes far less memory than a hash table of all ids.
     """
-    return dealt_by(log, "id").dropDuplicates(["id"])
+    copy = F.row_number().over(Window.partitionBy("id").orderBy("id"))
+    return dealt_by(log, "id").withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
 
 
 def price_change_events(log: DataFrame, entity: str = "rooms") -> DataFrame:
@@ -193,7 +197,20 @@ def price_change_events(log: DataFrame, entity: str = "rooms") -> DataFrame:
 
 
 def late_rows(log: DataFrame, id_span: int = ID_SPAN) -> DataFrame:
-    """Log ids whose day is earlier than that of an earlier-logged edit of the same record."""
-    distinct = dedupe_log(log.select("id", "data_id", "p_day")).withColumn("_chunk", id_chunk("id", id_span))
-    prior = max_before_in_group(distinct, ["data_id"], ["_chunk"], ["id"], "p_day", "max_prior_day")
-    return prior.where(F.col("max_prior_day") > F.col("p_day")).select("id", "data_id", "p_day", "max_prior_day")
+    """Log ids whose day is earlier than that of an earlier-logged edit of the same record.
+
+    Without copies, the rows are dealt by record and id range in more tasks the more
+    splits the log has.  As these keys are never NULL, the rows stay in their task and
+    order when the latest day of the record's earlier ranges is joined to them.
+    """
+    once = dedupe_log(log.select("id", "data_id", "p_day")).select(
+        "id",
+        "p_day",
+        F.coalesce("data_id", F.lit(0)).alias("_record"),
+        F.col("data_id").isNull().alias("_unknown"),
+        F.coalesce(id_chunk("id", id_span), F.lit(BEFORE_ALL_IDS)).alias("_chunk"),
+    )
+    dealt = once.repartition(tasks_for(log), "_record", "_unknown", "_chunk")
+    prior = max_before_in_group(dealt, ["_record", "_unknown"], ["_chunk"], ["id"], "p_day", "max_prior_day")
+    data_id = F.when(~F.col("_unknown"), F.col("_record")).alias("data_id")
+    return prior.where(F.col("max_prior_day") > F.col("p_day")).select("id", data_id, "p_day", "max_prior_day")

@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str], suffix: str) -> Column:
-    cond = None
+    """Equality of the columns, NULL equal to NULL; plain for columns without NULL, whose rows may then stay where they are."""
+    cond, has_null = None, {f.name: f.nullable for f in [*left.schema, *right.schema]}
     for c in cols:
-        e = left[c].eqNullSafe(right[f"{c}{suffix}"])
+        a, b = left[c], right[f"{c}{suffix}"]
+        e = a.eqNullSafe(b) if has_null[c] or has_null[f"{c}{suffix}"] else a == b
         cond = e if cond is None else cond & e
     return cond
 

@@ -74,10 +74,15 @@ def spread_input(df):
 TASKS_PER_SPLIT = 6
 
 
+def tasks_for(df: DataFrame) -> int:
+    """Number of tasks for dealing the rows of ``df``, which grows with its input splits."""
+    return TASKS_PER_SPLIT * max(1, df.rdd.getNumPartitions())
+
+
 def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
     """Deal rows to tasks by the hash of their keys, in more tasks the more splits the input has.
 
     A split holds a bounded part of the input, so a task that then groups or
     sorts its rows needs the same memory however large the table is.
     """
-    return df.repartition(TASKS_PER_SPLIT * max(1, df.rdd.getNumPartitions()), *keys)
+    return df.repartition(tasks_for(df), *keys)
