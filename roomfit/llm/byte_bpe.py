@@ -14,19 +14,27 @@ import hashlib
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomfit.llm.prefix_batches import PrefixBatches
 from roomfit.llm.words import text_slices
 
 #: How texts are split before encoding; each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded words that a task remembers at a time.
-REMEMBERED_WORDS = 300_000
+#: Encoded pieces that a task remembers at a time.
+REMEMBERED_PIECES = 300_000
+#: New pieces up to these lengths in bytes are encoded in batches of pieces of similar length.
+BATCH_WIDTHS = 32, 256
+#: Bytes of a batch, each piece counted as long as the longest allowed.
+BATCH_BYTES = 1 << 21
 #: Text that a task encodes at a time.
 SLICE_BYTES = 4 << 20
+#: Ids of a text that are decoded at a time.
+DECODED_IDS = 1 << 20
 #: Neighbouring tokens that a task remembers as allowed or not.
 REMEMBERED_PAIRS = 500_000
 
@@ -51,13 +59,14 @@ class Vocabulary:
         for size in sorted({len(token) for token in ranks if len(token) > 2}, reverse=True):
             for ending in {token[-3:] for token in ranks if len(token) == size}:
                 self.sizes[ending] = *self.sizes.get(ending, ()), size
-        self._halves: dict[int, tuple[int, int]] = {}
+        #: The two tokens that each merged token is made of.
+        self.halves: dict[int, tuple[int, int]] = {}
         self.known: dict[tuple[int, int], bool] = {}
         for token, rank in sorted(ranks.items(), key=lambda x: x[1]):
             for cut in range(1, len(token)):
                 left, right = ranks.get(token[:cut], _NEVER), ranks.get(token[cut:], _NEVER)
                 if left < rank and right < rank and self._stays_apart(left, right, rank):
-                    self._halves[rank] = left, right
+                    self.halves[rank] = left, right
                     break
 
     def _stays_apart(self, left: int, right: int, before: int = _NEVER) -> bool:
@@ -73,10 +82,10 @@ class Vocabulary:
             merged = self.ranks.get(self.tokens[left] + self.tokens[right], _NEVER)
             if merged < left_until and (merged <= right_until if right_until < before else merged < before):
                 return False
-            if left in self._halves and (left > right or right not in self._halves):
-                left_until, left = left, self._halves[left][1]
-            elif right in self._halves:
-                right_until, right = right, self._halves[right][0]
+            if left in self.halves and (left > right or right not in self.halves):
+                left_until, left = left, self.halves[left][1]
+            elif right in self.halves:
+                right_until, right = right, self.halves[right][0]
             else:
                 return True
 
@@ -153,40 +162,51 @@ class PrefixEncoding:
 
 
 class TextEncoder:
-    """Encodes texts to ids as little-endian 32-bit integers, remembering what follows each single space.
+    """Encodes texts to ids as little-endian 32-bit integers, remembering the pieces that it has met.
 
-    Where every space stands alone between other characters than white space,
-    the split pattern never matches across the start of a space.  Then what
-    follows a space is encoded the same way everywhere.
+    New pieces are encoded together; only long ones go one by one, each from
+    where it differs from the last.
     """
 
     _split = staticmethod(regex.compile(SPLIT_PATTERN).findall)
-    _loose_space = staticmethod(regex.compile(r"\s\s|\A\s|\s\Z").search)
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary, self._piece = vocabulary, PrefixEncoding(vocabulary)
+        self.vocabulary, self._batches = vocabulary, PrefixBatches(vocabulary.ranks, vocabulary.halves)
         self._known: dict[str, bytes] = {}
 
-    def _encode(self, text: str) -> bytes:
-        ids = array("I")
-        for piece in self._split(text):
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode new pieces.  One that is a token as a whole is that token."""
+        parts: dict[bytes, str] = {}
+        for piece in pieces:
             data = piece.encode()
             whole = self.vocabulary.ranks.get(data)
             if whole is None:
-                self._piece.become(data)
-                ids.extend(self._piece.ids())
+                parts[data] = piece
             else:
-                ids.append(whole)
-        return ids.tobytes()
+                self._known[piece] = whole.to_bytes(4, "little")
+        ordered, shortest = sorted(parts), 0
+        for longest in BATCH_WIDTHS:
+            fitting = [data for data in ordered if shortest < len(data) <= longest]
+            for first in range(0, len(fitting), BATCH_BYTES // longest):
+                batch = fitting[first : first + BATCH_BYTES // longest]
+                ids, upto = self._batches.encode(batch)
+                coded, ends = ids.astype("<u4").tobytes(), (4 * upto).tolist()
+                for data, start, end in zip(batch, [0, *ends], ends):
+                    self._known[parts[data]] = coded[start:end]
+            shortest = longest
+        encoding = PrefixEncoding(self.vocabulary)
+        for data in ordered:
+            if len(data) > shortest:
+                encoding.become(data)
+                self._known[parts[data]] = array("I", encoding.ids()).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text.  New words are encoded in alphabetic order, each from where it differs from the last."""
-        words = [None if self._loose_space(text) else text.split(" ") for text in texts]
-        if len(self._known) >= REMEMBERED_WORDS:
+        """The ids of each text."""
+        pieces = [self._split(text) for text in texts]
+        if len(self._known) >= REMEMBERED_PIECES:
             self._known.clear()
-        for word in sorted(set().union(*(w[1:] for w in words if w)).difference(self._known)):
-            self._known[word] = self._encode(" " + word)
-        return [b"".join([self._encode(w[0]), *map(self._known.__getitem__, w[1:])]) if w else self._encode(text) for w, text in zip(words, texts)]
+        self._learn(set().union(*pieces).difference(self._known))
+        return [b"".join(map(self._known.__getitem__, p)) for p in pieces]
 
     def forget(self) -> None:
         """Free what was remembered, so that a process keeps only the vocabulary between tasks."""
@@ -204,8 +224,22 @@ def _encoder(name: str, ranks) -> TextEncoder:
     return _encoders[name]
 
 
-def _decoded(ids: bytes, tokens: dict[int, bytes]) -> bytes:
-    return b"".join(map(tokens.__getitem__, memoryview(ids).cast("I")))
+def _token_bytes(ranks: dict[bytes, int]) -> pa.Array:
+    """The bytes of each token at the place of its rank."""
+    tokens = {rank: token for token, rank in ranks.items()}
+    return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.large_binary())
+
+
+def _decoded(ids: bytes, tokens: pa.Array) -> bytes:
+    """The bytes of all tokens of a text, which lie side by side once they are taken from the table."""
+    parts = []
+    for start in range(0, len(ids), 4 * DECODED_IDS):
+        taken = tokens.take(pa.array(np.frombuffer(ids[start : start + 4 * DECODED_IDS], "<u4")))
+        if taken.null_count:
+            raise ValueError("an id stands for no token")
+        _, offsets, data = taken.buffers()
+        parts.append(data[: int(np.frombuffer(offsets, np.int64)[len(taken)])].to_pybytes())
+    return b"".join(parts)
 
 
 def _encode(name: str, ranks, decode: bool):
@@ -213,7 +247,7 @@ def _encode(name: str, ranks, decode: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(name, ranks)
-        tokens = encoder.vocabulary.tokens
+        tokens = _token_bytes(encoder.vocabulary.ranks)
         try:
             for batch in batches:
                 for part in text_slices(batch.column("text"), SLICE_BYTES):
@@ -231,7 +265,7 @@ def _encode(name: str, ranks, decode: bool):
 
 def _decode(ranks):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in ranks.value.items()}
+        tokens = _token_bytes(ranks.value)
         for batch in batches:
             decoded = pa.array((_decoded(ids.as_py(), tokens) for ids in batch.column("ids")), pa.binary())
             yield pa.record_batch([*batch.columns, decoded], names=[*batch.schema.names, "decoded"])
